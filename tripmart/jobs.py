@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.operators import analytics as an
 from tripmart.operators import approx as ap
@@ -20,6 +21,9 @@ from tripmart.operators import quality as qa
 from tripmart.operators import reports as rp
 from tripmart.operators import silver as sv
 from tripmart.operators import zones as zd
+from tripmart.plans import layers
+from tripmart.plans.layers import Lakehouse
+from tripmart.plans.storage import new_run_folder
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
 from tripmart.schemas import MONEY_COLUMNS
 from tripmart.sources import drift
@@ -339,3 +343,100 @@ def failed_attempts_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_daily_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ad.audit_daily_outcomes(SourceTables(spark, source_dir).audit())
 
+
+
+# ---- layer loads and refreshes (write to a fresh folder under the shared root) ---------
+
+
+def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
+    return Lakehouse(spark, new_run_folder(spark, purpose))
+
+
+def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load both trip files (older layout first) and the zones into bronze, audited;
+    returns the bronze trip table as stored."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "bronze")
+    lake.audit.record(
+        layers.STEP_BRONZE,
+        lambda: layers.load_bronze(lake, [tables.path(LEGACY_TRIPS), tables.path(TRIPS)], tables.path(ZONES)),
+    )
+    return lake.bronze_trips()
+
+
+def bronze_zones_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the zone lookup alone into the bronze zone table; returns the stored table."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "zones")
+    location = layers.load_bronze_zones(lake, tables.path(ZONES))
+    lake.store.publish({layers.BRONZE_ZONES: location})
+    return lake.bronze_zones()
+
+
+def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build bronze and silver from the current trip file; returns the stored silver fact."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "silver")
+    layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
+    return lake.silver_trips()
+
+
+def gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh all layers and publish gold; returns the published daily summary by name."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "gold")
+    layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
+    return spark.table("gold_daily_trip_summary")
+
+
+def audited_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the bronze layer once against an audit log started from pipeline_runs; returns the
+    whole audit log afterwards. A failed layer is recorded and its error re-raised."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "audited")
+    lake.audit.adopt(tables.audit())
+    lake.audit.record(
+        layers.STEP_BRONZE, lambda: layers.load_bronze(lake, [tables.path(TRIPS)], tables.path(ZONES))
+    )
+    return lake.audit.read()
+
+
+def medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, silver and gold from the trip file and zones, continuing the audit log
+    from pipeline_runs; returns the audit rows this refresh appended."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "refresh")
+    prior = tables.audit()
+    lake.audit.adopt(prior)
+    start = prior.agg(F.max("run_id")).first()[0] or 0
+    layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES), raise_on_failure=False)
+    return (
+        lake.audit.read()
+        .where(F.col("run_id") > start)
+        .select("run_id", "step_name", "status", "error_message")
+    )
+
+
+def medallion_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refresh twice from an empty store, as a restart would; returns each stored relation's
+    row count after the second run."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "rerun")
+    for _ in range(2):
+        layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES), raise_on_failure=False)
+    relations = {
+        "bronze_trips": lake.bronze_trips(),
+        "bronze_zones": lake.bronze_zones(),
+        "silver_zones": lake.silver_zones(),
+        "silver_trips": lake.silver_trips(),
+        "data_quality_issues": lake.quality_issues(),
+        "audit": lake.audit.read(),
+    }
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in relations.items()
+    ]
+    out = counts[0]
+    for c in counts[1:]:
+        out = out.unionByName(c)
+    return out
