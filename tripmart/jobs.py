@@ -27,6 +27,7 @@ from tripmart.plans.storage import new_run_folder
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
 from tripmart.schemas import MONEY_COLUMNS
 from tripmart.sources import drift
+from tripmart.streaming import runs as streams
 
 
 def _silver(spark: SparkSession, source_dir: str) -> tuple[SourceTables, DataFrame]:
@@ -440,3 +441,64 @@ def medallion_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+# ---- streaming jobs (the trip file is read as a stream, to completion) -----------------
+
+
+def _stream_source(spark: SparkSession, source_dir: str) -> tuple[str, str]:
+    return source_dir, f"{TRIPS}.parquet"
+
+
+def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingest the trip file as a stream into bronze, numbering rows in arrival order."""
+    folder, glob = _stream_source(spark, source_dir)
+    sink = streams.ingest_bronze(spark, folder, glob, new_run_folder(spark, "stream-bronze"))
+    return streams.read_ingested_bronze(sink)
+
+
+def stream_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capture duration and distance rule breaks as trip rows stream in."""
+    folder, glob = _stream_source(spark, source_dir)
+    sink = streams.capture_quality_issues(spark, folder, glob, new_run_folder(spark, "stream-issues"))
+    return streams.read_quality_issues(sink)
+
+
+def stream_late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows arriving more than an hour behind the newest earlier pickup, per pickup date."""
+    folder, glob = _stream_source(spark, source_dir)
+    sink = streams.track_late_rows(spark, folder, glob, new_run_folder(spark, "stream-late"))
+    return streams.read_late_rows(sink)
+
+
+def _stream_aggregate(spark: SparkSession, source_dir: str, build, purpose: str, columns: list[str]) -> DataFrame:
+    folder, glob = _stream_source(spark, source_dir)
+    zones = SourceTables(spark, source_dir).silver_zones()
+    cleaned = streams.cleaned_trip_stream(spark, folder, glob, zones)
+    sink = streams.run_aggregate(spark, build(cleaned), new_run_folder(spark, purpose))
+    return sink.read(columns)
+
+
+def stream_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The daily trip summary kept current while trips stream in; late rows still count."""
+    return _stream_aggregate(
+        spark, source_dir, streams.daily_summary_aggregate, "stream-daily",
+        ["pickup_date", "total_trips", "total_revenue", "average_fare", "average_distance",
+         "average_duration", "average_passenger"],
+    )
+
+
+def stream_zone_pickup_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Running cleaned pickups and revenue per pickup zone id."""
+    return _stream_aggregate(
+        spark, source_dir, streams.zone_pickup_aggregate, "stream-zones",
+        ["location_id", "total_pickup_trips", "total_revenue"],
+    )
+
+
+def stream_hourly_trip_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned trips and revenue per one-hour pickup window, late rows included."""
+    return _stream_aggregate(
+        spark, source_dir, streams.hourly_window_aggregate, "stream-hourly",
+        ["window_start", "window_end", "total_trips", "total_revenue"],
+    )

@@ -73,7 +73,9 @@ def silver_projection(trips: DataFrame) -> DataFrame:
     }
     for name in MONEY_COLUMNS:
         derived[name] = fx.round_money(name, name)
-    return trips.select(*[(derived[c] if c in derived else F.col(c)).alias(c) for c in SILVER_TRIP_COLUMNS])
+    # Streams that do not number rows carry no trip_id; every other column is required.
+    columns = [c for c in SILVER_TRIP_COLUMNS if c != "trip_id" or c in trips.columns]
+    return trips.select(*[(derived[c] if c in derived else F.col(c)).alias(c) for c in columns])
 
 
 def silver_trips(bronze: DataFrame, zones: DataFrame, lookup_small: bool | None = None) -> DataFrame:
