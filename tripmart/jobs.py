@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tripmart.operators import analytics as an
 from tripmart.operators import approx as ap
 from tripmart.operators import audit as ad
+from tripmart.operators import fare_model as fm
 from tripmart.operators import gold as gd
 from tripmart.operators import quality as qa
 from tripmart.operators import reports as rp
@@ -330,6 +331,11 @@ def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     return ap.top_pickup_zones(_silver(spark, source_dir)[1])
 
 
+def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted total amount of every March trip from a model fitted on January-February."""
+    return fm.fare_estimate(_silver(spark, source_dir)[1])
+
+
 # ---- audit log reports -----------------------------------------------------------------
 
 
