@@ -41,8 +41,8 @@ class AuditLog:
         """Start this log from an existing audit table, copying its rows unchanged."""
         conform_audit(existing).write.mode("append").parquet(self.path)
 
-    def append(self, step: str, status: str, error_message: str | None = None) -> DataFrame:
-        """Append one attempt stamped with the session's local time; return the new row."""
+    def append(self, step: str, status: str, error_message: str | None = None) -> int:
+        """Append one attempt stamped with the session's local time; return its run_id."""
         top = self.read().agg(F.max("run_id")).first()[0] or 0
         row = self.spark.range(1).select(
             F.lit(top + 1).cast("bigint").alias("run_id"),
@@ -52,7 +52,7 @@ class AuditLog:
             F.lit(error_message).cast("string").alias("error_message"),
         )
         row.coalesce(1).write.mode("append").parquet(self.path)
-        return self.read().where(F.col("run_id") == top + 1)
+        return top + 1
 
     def record(self, step: str, action: Callable[[], T]) -> T:
         """Run a layer and append its outcome; a failure is recorded, then re-raised.

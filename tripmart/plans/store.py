@@ -33,6 +33,8 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_path = f"{self.root}/_catalog"
+        self._snapshot: dict[str, str] | None = None
+        self._last_seq: int | None = None
 
     # -- catalog ------------------------------------------------------------------------
 
@@ -45,14 +47,23 @@ class TableStore:
         return self.spark.read.schema(_CATALOG_SCHEMA).parquet(self.catalog_path)
 
     def current_locations(self) -> dict[str, str]:
-        """Table name -> location of its latest published version (one row per table)."""
-        cat = self._catalog()
-        latest = cat.groupBy("table_name").agg(F.max_by("location", "seq").alias("location"))
-        return {r["table_name"]: r["location"] for r in latest.collect()}
+        """Table name -> location of its latest published version (one row per table).
+
+        The catalog is read once and remembered until this store publishes again; the store
+        assumes it is the only writer of its folder.
+        """
+        if self._snapshot is None:
+            latest = self._catalog().groupBy("table_name").agg(
+                F.max_by("location", "seq").alias("location"), F.max("seq").alias("seq")
+            )
+            rows = latest.collect()
+            self._snapshot = {r["table_name"]: r["location"] for r in rows}
+            self._last_seq = max((r["seq"] for r in rows), default=0)
+        return dict(self._snapshot)
 
     def _next_seq(self) -> int:
-        top = self._catalog().agg(F.max("seq")).first()[0]
-        return (top or 0) + 1
+        self.current_locations()
+        return (self._last_seq or 0) + 1
 
     def publish(self, locations: dict[str, str]) -> None:
         """Make the given versions current, all in one catalog file."""
@@ -62,6 +73,7 @@ class TableStore:
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.catalog_path
         )
+        self._snapshot = None
 
     # -- tables -------------------------------------------------------------------------
 
