@@ -111,7 +111,9 @@ def number_rows_in_storage_order(df: DataFrame, id_col: str = "trip_id") -> Data
         SOURCE_COL, FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     small = len(df.inputFiles()) <= BROADCAST_ROW_LIMIT
-    joined = df.join(maybe_broadcast(offsets, small), [SOURCE_COL, FILE_COL], "inner")
+    # Every file has an offset, so a left join keeps all rows and lets Catalyst drop the
+    # join entirely when a report does not use the trip id.
+    joined = df.join(maybe_broadcast(offsets, small), [SOURCE_COL, FILE_COL], "left")
     keep = [c for c in df.columns if c not in LINEAGE_COLUMNS and c != id_col]
     return joined.select(
         (F.col("_offset") + F.col(ROW_COL) + F.lit(1)).cast("bigint").alias(id_col), *keep
