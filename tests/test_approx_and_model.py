@@ -15,7 +15,9 @@ from tripmart.plans.tables import SourceTables
 
 @pytest.fixture(scope="module")
 def silver(spark, sf001):
-    return SourceTables(spark, sf001).silver().cache()
+    df = SourceTables(spark, sf001).silver().cache()
+    yield df
+    df.unpersist()
 
 
 def _rank_ok(sorted_values, value, q):

@@ -25,7 +25,9 @@ def layers(spark, tmp_path_factory):
     bronze = tr.bronze_trips([tr.read_trip_source(spark, trips_path)]).cache()
     zones = sv.silver_zones(zn.conform_zones(zn.read_zone_lookup(spark, zones_path))).cache()
     silver = sv.silver_trips(bronze, zones).cache()
-    return {"bronze": bronze, "zones": zones, "silver": silver}
+    yield {"bronze": bronze, "zones": zones, "silver": silver}
+    for df in (silver, zones, bronze):
+        df.unpersist()
 
 
 def by_id(df, col):

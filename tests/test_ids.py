@@ -14,7 +14,9 @@ from tripmart.sources import trips as tr
 def reference(spark, sf0001):
     path = os.path.join(sf0001, "taxi_trips.parquet")
     numbered = tr.number_rows_in_storage_order(tr.read_trip_source(spark, path))
-    return numbered.orderBy("trip_id").cache()
+    df = numbered.orderBy("trip_id").cache()
+    yield df
+    df.unpersist()
 
 
 def _signature(df):

@@ -16,6 +16,12 @@ from tripmart.plans.layers import Lakehouse
 from tripmart.plans.tables import SourceTables
 
 
+@pytest.fixture(autouse=True)
+def no_cached_tables(spark):
+    """Cached DataFrames from other tests would replace scans in the plans checked here."""
+    spark.catalog.clearCache()
+
+
 def plan_of(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

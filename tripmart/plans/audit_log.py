@@ -28,6 +28,7 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._last_run_id: int | None = None
 
     def create(self) -> AuditLog:
         """Create the log folder if it is missing (appending no rows changes nothing)."""
@@ -40,10 +41,13 @@ class AuditLog:
     def adopt(self, existing: DataFrame) -> None:
         """Start this log from an existing audit table, copying its rows unchanged."""
         conform_audit(existing).write.mode("append").parquet(self.path)
+        self._last_run_id = None
 
     def append(self, step: str, status: str, error_message: str | None = None) -> int:
         """Append one attempt stamped with the session's local time; return its run_id."""
-        top = self.read().agg(F.max("run_id")).first()[0] or 0
+        if self._last_run_id is None:
+            self._last_run_id = self.read().agg(F.max("run_id")).first()[0] or 0
+        top = self._last_run_id
         row = self.spark.range(1).select(
             F.lit(top + 1).cast("bigint").alias("run_id"),
             F.lit(step).alias("step_name"),
@@ -52,6 +56,7 @@ class AuditLog:
             F.lit(error_message).cast("string").alias("error_message"),
         )
         row.coalesce(1).write.mode("append").parquet(self.path)
+        self._last_run_id = top + 1
         return top + 1
 
     def record(self, step: str, action: Callable[[], T]) -> T:

@@ -53,6 +53,14 @@ class Lakehouse:
         self.root = self.root.rstrip("/")
         self.store = TableStore(self.spark, self.root).create()
         self.audit = AuditLog(self.spark, f"{self.root}/audit").create()
+        self._small_zones: dict[str, bool] = {}
+
+    def zones_fit_broadcast(self, zones: DataFrame) -> bool:
+        """Size check of the current zone version, made once per version."""
+        location = self.store.current_locations().get(BRONZE_ZONES, "")
+        if location not in self._small_zones:
+            self._small_zones[location] = fits_broadcast(zones)
+        return self._small_zones[location]
 
     # readers of the current published tables, in their declared column order
     def bronze_trips(self) -> DataFrame:
@@ -107,7 +115,7 @@ def transform_silver(lake: Lakehouse) -> None:
     """
     bronze = lake.bronze_trips()
     zones = sv.silver_zones(lake.bronze_zones())
-    small = fits_broadcast(zones)
+    small = lake.zones_fit_broadcast(zones)
     zones_location = _write_counted(lake.store, SILVER_ZONES, zones.coalesce(1))
     trips = sv.silver_trips(bronze, zones, small)
     trips_location = _write_counted(
@@ -123,7 +131,7 @@ def gold_relations(lake: Lakehouse) -> dict[str, DataFrame]:
     """The gold relations over current silver; nothing is computed until they are queried."""
     silver = lake.silver_trips()
     zones = lake.silver_zones()
-    enriched = sv.relabel_zones(silver, zones, fits_broadcast(zones))
+    enriched = sv.relabel_zones(silver, zones, lake.zones_fit_broadcast(zones))
     return {
         "gold_trip_enriched": enriched,
         "gold_daily_trip_summary": gd.daily_trip_summary(silver),

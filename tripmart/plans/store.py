@@ -73,7 +73,9 @@ class TableStore:
         self.spark.createDataFrame(rows, _CATALOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.catalog_path
         )
-        self._snapshot = None
+        if self._snapshot is not None:
+            self._snapshot.update(locations)
+            self._last_seq = seq
 
     # -- tables -------------------------------------------------------------------------
 

@@ -41,7 +41,23 @@ def read_trip_source(
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     raw = reader.parquet(path)
-    return with_lineage(raw, source_order)
+    return spread_narrow_scan(raw, with_lineage(raw, source_order))
+
+
+def spread_narrow_scan(raw: DataFrame, lined: DataFrame) -> DataFrame:
+    """Split a scan that yields fewer partitions than the cluster has task slots.
+
+    Large inputs already arrive in many splits and are left alone. A few big row groups would
+    otherwise keep every later stage on a few tasks; they are range-partitioned on storage
+    position, so each task holds one contiguous, roughly time-ordered slice of rows (and a
+    date-partitioned write stays at few files per task). The range bounds are sampled from
+    file paths and row positions only, which reads no column data; Catalyst prunes columns
+    and pushes filters below the exchange.
+    """
+    slots = raw.sparkSession.sparkContext.defaultParallelism
+    if raw.rdd.getNumPartitions() >= slots:
+        return lined
+    return lined.repartitionByRange(slots, SOURCE_COL, FILE_COL, ROW_COL)
 
 
 def with_lineage(raw: DataFrame, source_order: int = 0) -> DataFrame:
