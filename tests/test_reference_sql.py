@@ -13,6 +13,8 @@ READ_ONLY = {
     jobs.assign_trip_ids: "assign_trip_ids",
     jobs.bronze_zones_table: "bronze_zones",
     jobs.silver_zones: "silver_zones",
+    jobs.silver_trips: "silver_trips",
+    jobs.schema_drift_report: "schema_drift_report",
     jobs.check_constraints: "check_constraints",
     jobs.filter_valid_trips: "filter_valid_trips",
     jobs.data_quality_issues: "data_quality_issues",

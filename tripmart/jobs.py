@@ -125,6 +125,11 @@ def lost_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.lost_trips(tables.bronze(), tables.silver_zones(), tables.lookup_small)
 
 
+def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The full 35-column cleaned trip fact computed from the source tables, without storing it."""
+    return _silver(spark, source_dir)[1]
+
+
 def trip_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup calendar features of each cleaned trip."""
     _, silver = _silver(spark, source_dir)
