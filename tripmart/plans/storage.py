@@ -17,14 +17,22 @@ def shared_root(spark: SparkSession) -> str:
     executor can reach. Only a local-mode session without the setting gets a private
     temporary folder, which is then recorded in the session so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_DIR_CONF, None) or spark.sparkContext.getConf().get(CHECKPOINT_DIR_CONF, None)
+    root = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if context is not None:
+        root = context.getConf().get(CHECKPOINT_DIR_CONF, None)
+        if root:
+            return root.rstrip("/")
+    if context is None or not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR_CONF} to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="tripmart-")
     spark.conf.set(CHECKPOINT_DIR_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     return root
 
 

@@ -54,8 +54,13 @@ def spread_narrow_scan(raw: DataFrame, lined: DataFrame) -> DataFrame:
     file paths and row positions only, which reads no column data; Catalyst prunes columns
     and pushes filters below the exchange.
     """
-    slots = raw.sparkSession.sparkContext.defaultParallelism
-    if raw.rdd.getNumPartitions() >= slots:
+    try:
+        slots = raw.sparkSession.sparkContext.defaultParallelism
+        splits = raw.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the scan's splits (remote clients) keep the scan as is.
+        return lined
+    if splits >= slots:
         return lined
     return lined.repartitionByRange(slots, SOURCE_COL, FILE_COL, ROW_COL)
 
