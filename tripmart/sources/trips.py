@@ -41,28 +41,27 @@ def read_trip_source(
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
     raw = reader.parquet(path)
-    return spread_narrow_scan(raw, with_lineage(raw, source_order))
+    return with_lineage(raw, source_order)
 
 
-def spread_narrow_scan(raw: DataFrame, lined: DataFrame) -> DataFrame:
-    """Split a scan that yields fewer partitions than the cluster has task slots.
+def spread_if_narrow(scan: DataFrame, numbered: DataFrame, id_col: str) -> DataFrame:
+    """Split numbered rows over more tasks when their scan yields fewer splits than slots.
 
     Large inputs already arrive in many splits and are left alone. A few big row groups would
-    otherwise keep every later stage on a few tasks; they are range-partitioned on storage
-    position, so each task holds one contiguous, roughly time-ordered slice of rows (and a
-    date-partitioned write stays at few files per task). The range bounds are sampled from
-    file paths and row positions only, which reads no column data; Catalyst prunes columns
-    and pushes filters below the exchange.
+    otherwise keep every later stage on a few tasks; the rows are range-partitioned by id, so
+    each task holds one contiguous, roughly time-ordered slice (and a date-partitioned write
+    stays at few files per task). Catalyst prunes columns and pushes filters below the
+    exchange, so only the columns a report needs move.
     """
     try:
-        slots = raw.sparkSession.sparkContext.defaultParallelism
-        splits = raw.rdd.getNumPartitions()
+        slots = scan.sparkSession.sparkContext.defaultParallelism
+        splits = scan.rdd.getNumPartitions()
     except Exception:
         # Sessions without access to the scan's splits (remote clients) keep the scan as is.
-        return lined
+        return numbered
     if splits >= slots:
-        return lined
-    return lined.repartitionByRange(slots, SOURCE_COL, FILE_COL, ROW_COL)
+        return numbered
+    return numbered.repartitionByRange(slots, id_col)
 
 
 def with_lineage(raw: DataFrame, source_order: int = 0) -> DataFrame:
@@ -132,13 +131,12 @@ def number_rows_in_storage_order(df: DataFrame, id_col: str = "trip_id") -> Data
         SOURCE_COL, FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
     )
     small = len(df.inputFiles()) <= BROADCAST_ROW_LIMIT
-    # Every file has an offset, so a left join keeps all rows and lets Catalyst drop the
-    # join entirely when a report does not use the trip id.
-    joined = df.join(maybe_broadcast(offsets, small), [SOURCE_COL, FILE_COL], "left")
+    joined = df.join(maybe_broadcast(offsets, small), [SOURCE_COL, FILE_COL], "inner")
     keep = [c for c in df.columns if c not in LINEAGE_COLUMNS and c != id_col]
-    return joined.select(
+    numbered = joined.select(
         (F.col("_offset") + F.col(ROW_COL) + F.lit(1)).cast("bigint").alias(id_col), *keep
     )
+    return spread_if_narrow(df, numbered, id_col)
 
 
 def bronze_trips(sources: Sequence[DataFrame]) -> DataFrame:
