@@ -22,8 +22,10 @@ from tripmart.schemas import (
 MONEY_TYPE = "decimal(14,2)"
 DISTANCE_TYPE = "decimal(12,3)"
 DURATION_TYPE = "decimal(12,2)"
-# Largest magnitude a stored amount may have once rounded to cents.
-MONEY_LIMIT = 10**12
+# Smallest magnitude whose rounding to cents reaches 1e12, which decimal(14,2) cannot hold.
+# Comparing the double itself is exact: the double nearest this literal is the one whose
+# shortest decimal form is the literal, and infinities compare above it.
+MONEY_LIMIT = 999_999_999_999.995
 MICROS_PER_MINUTE = 60_000_000
 
 
@@ -96,16 +98,17 @@ def round_money(c: Column | str, name: str | None = None) -> Column:
     """An amount rounded to cents as decimal(14,2).
 
     The job fails, rather than storing NULL or a wrapped value, when the amount is infinite or
-    its rounded magnitude reaches 1e12.
+    its rounded magnitude reaches 1e12. The check is one comparison, which keeps the generated
+    code of a projection over many amounts small enough to be compiled.
     """
     c = _col(c)
     label = name or "amount"
-    wide = c.cast("decimal(15,2)")
-    bad = c.isNotNull() & (wide.isNull() | (F.abs(wide) >= F.lit(MONEY_LIMIT)))
-    return F.when(
-        bad,
-        F.raise_error(F.concat(F.lit(f"{label} cannot be stored as cents: "), c.cast("string"))),
-    ).otherwise(wide).cast(MONEY_TYPE)
+    too_large = F.abs(c) >= F.lit(MONEY_LIMIT)
+    return (
+        F.when(too_large, F.raise_error(F.lit(f"{label} is infinite or reaches 1e12 when rounded to cents")))
+        .otherwise(c)
+        .cast(MONEY_TYPE)
+    )
 
 
 def store_and_fwd_label(flag: Column | str) -> Column:
@@ -122,10 +125,9 @@ def payment_type_id(code: Column | str) -> Column:
     """Payment code as a small integer; a code outside the small-integer range fails the job."""
     code = _col(code)
     out_of_range = code.isNotNull() & ~code.between(-32768, 32767)
-    return F.when(
-        out_of_range,
-        F.raise_error(F.concat(F.lit("payment_type out of range: "), code.cast("string"))),
-    ).otherwise(code).cast("smallint")
+    return F.when(out_of_range, F.raise_error(F.lit("payment_type outside the small-integer range"))).otherwise(
+        code
+    ).cast("smallint")
 
 
 def payment_type_label(code: Column | str) -> Column:
