@@ -13,6 +13,8 @@ def test_refresh_command(spark, tmp_path, capsys):
     assert main(["refresh", "--root", root, "--zones", zones, trips]) == 0
     assert "all succeeded" in capsys.readouterr().out
     assert Lakehouse(spark, root).silver_trips().count() == 13
+    assert main(["reports", "--root", root]) == 0
+    assert "published 12 reports" in capsys.readouterr().out
 
 
 def test_job_command_writes_output(spark, sf0001, tmp_path):

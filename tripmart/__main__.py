@@ -1,6 +1,7 @@
 """Command line: refresh the layers, or run one named job over a folder of tables.
 
     python -m tripmart refresh --root ROOT --zones ZONES.csv TRIPS [TRIPS ...]
+    python -m tripmart reports --root ROOT
     python -m tripmart job daily_trip_summary --tables DIR [--out OUT_PATH] [--show 20]
 """
 
@@ -13,7 +14,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from tripmart import jobs
-from tripmart.plans import layers
+from tripmart.plans import layers, reporting
 
 
 def _job_names() -> list[str]:
@@ -31,6 +32,8 @@ def main(argv: list[str] | None = None) -> int:
     refresh.add_argument("--root", required=True, help="folder of the versioned tables and audit log")
     refresh.add_argument("--zones", required=True, help="zone lookup, CSV with a header or Parquet")
     refresh.add_argument("trips", nargs="+", help="trip sources in load order; each is one file layout")
+    reports = sub.add_parser("reports", help="write and publish the twelve business reports from current silver")
+    reports.add_argument("--root", required=True, help="folder of the versioned tables")
     job = sub.add_parser("job", help="run one job over a folder of source tables")
     job.add_argument("name", choices=_job_names())
     job.add_argument("--tables", required=True, help="folder holding taxi_trips.parquet and friends")
@@ -43,6 +46,10 @@ def main(argv: list[str] | None = None) -> int:
         outcome = layers.refresh(layers.Lakehouse(spark, args.root), args.trips, args.zones, raise_on_failure=False)
         print(f"attempted {', '.join(outcome.steps)}; {'failed: ' + str(outcome.error) if outcome.error else 'all succeeded'}")
         return 1 if outcome.error else 0
+    if args.command == "reports":
+        names = reporting.publish_reports(layers.Lakehouse(spark, args.root))
+        print(f"published {len(names)} reports")
+        return 0
     result = getattr(jobs, args.name)(spark, args.tables)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
