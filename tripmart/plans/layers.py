@@ -9,7 +9,8 @@ has succeeded, so a failed layer leaves the previous tables current.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,6 +88,17 @@ def _write_counted(store: TableStore, name: str, df: DataFrame, **kwargs) -> str
     return location
 
 
+def write_together(writes: dict[str, Callable[[], str]]) -> dict[str, str]:
+    """Run independent table writes as concurrent Spark jobs; return name -> location.
+
+    Each write lands in its own new version folder, so nothing is visible until the caller
+    publishes; if any write fails, its error is raised after the others have finished.
+    """
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def load_bronze_zones(lake: Lakehouse, zone_path: str) -> str:
     """Validate the zone lookup's keys and write a bronze zone version (not yet published)."""
     raw = zn.read_zone_lookup(lake.spark, zone_path)
@@ -97,14 +109,19 @@ def load_bronze_zones(lake: Lakehouse, zone_path: str) -> str:
 def load_bronze(lake: Lakehouse, trip_paths: Sequence[str], zone_path: str) -> None:
     """Bronze layer: every trip source conformed and numbered in load order, and the zones.
 
-    Schemas are checked before any data is read (an unknown column fails the load), then the
-    zone keys; both tables are published together only after both writes succeed.
+    Schemas are checked before any data is read (an unknown column fails the load); the zone
+    keys are checked before the zone table is written. Both tables are written concurrently
+    and published together only after both writes succeed.
     """
     sources = tr.read_bronze_sources(lake.spark, trip_paths)
     trips = tr.bronze_trips(sources)
-    zones_location = load_bronze_zones(lake, zone_path)
-    trips_location = _write_counted(lake.store, BRONZE_TRIPS, trips)
-    lake.store.publish({BRONZE_TRIPS: trips_location, BRONZE_ZONES: zones_location})
+    locations = write_together(
+        {
+            BRONZE_ZONES: lambda: load_bronze_zones(lake, zone_path),
+            BRONZE_TRIPS: lambda: _write_counted(lake.store, BRONZE_TRIPS, trips),
+        }
+    )
+    lake.store.publish(locations)
 
 
 def transform_silver(lake: Lakehouse) -> None:
@@ -116,15 +133,18 @@ def transform_silver(lake: Lakehouse) -> None:
     bronze = lake.bronze_trips()
     zones = sv.silver_zones(lake.bronze_zones())
     small = lake.zones_fit_broadcast(zones)
-    zones_location = _write_counted(lake.store, SILVER_ZONES, zones.coalesce(1))
     trips = sv.silver_trips(bronze, zones, small)
-    trips_location = _write_counted(
-        lake.store, SILVER_TRIPS, trips, partition_by=["pickup_date"], sort_within=["pickup_date"]
-    )
-    issues_location = _write_counted(lake.store, QUALITY_ISSUES, qa.quality_issues(bronze))
-    lake.store.publish(
-        {SILVER_ZONES: zones_location, SILVER_TRIPS: trips_location, QUALITY_ISSUES: issues_location}
+    issues = qa.quality_issues(bronze)
+    locations = write_together(
+        {
+            SILVER_ZONES: lambda: _write_counted(lake.store, SILVER_ZONES, zones.coalesce(1)),
+            SILVER_TRIPS: lambda: _write_counted(
+                lake.store, SILVER_TRIPS, trips, partition_by=["pickup_date"], sort_within=["pickup_date"]
+            ),
+            QUALITY_ISSUES: lambda: _write_counted(lake.store, QUALITY_ISSUES, issues),
+        }
     )
+    lake.store.publish(locations)
 
 
 def gold_relations(lake: Lakehouse) -> dict[str, DataFrame]:
