@@ -72,3 +72,21 @@ def test_durations_are_exact(spark):
         micros = (r["do"] - r["pu"]) // dt.timedelta(microseconds=1)
         exact = (Decimal(micros) / Decimal(60_000_000)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
         assert r["m"] == exact
+
+
+def test_durations_ignore_daylight_saving_in_any_session_zone(spark):
+    schema = T.StructType([T.StructField("pu", T.TimestampNTZType()), T.StructField("do", T.TimestampNTZType())])
+    rows = [
+        (dt.datetime(2026, 3, 8, 1, 30), dt.datetime(2026, 3, 8, 3, 30)),
+        (dt.datetime(2025, 11, 2, 0, 30), dt.datetime(2025, 11, 2, 2, 30)),
+    ]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = spark.createDataFrame(rows, schema).select(
+            fx.trip_duration_minutes("pu", "do").alias("m"), fx.pickup_hour("pu").alias("h")
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert [r["m"] for r in got] == [Decimal("120.00"), Decimal("120.00")]
+    assert [r["h"] for r in got] == [1, 0]
