@@ -107,6 +107,17 @@ def test_writing_jobs_sf001(spark, sf001, duck_sf001, job):
     assert_same_rows(job(spark, sf001).collect(), duck_sf001.execute(sql).fetchall(), job.__name__)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [jobs.bronze_load, jobs.silver_transform, jobs.medallion_rerun, jobs.stream_bronze_ingest,
+     jobs.stream_late_row_report, jobs.stream_daily_summary],
+    ids=lambda j: j.__name__,
+)
+def test_writing_jobs_odd(spark, odd, duck_odd, job):
+    sql = reference_sql(WRITING[job])
+    assert_same_rows(job(spark, odd).collect(), duck_odd.execute(sql).fetchall(), job.__name__)
+
+
 def test_every_statement_is_used():
     from tripmart.operators.sql import available
 
