@@ -34,8 +34,6 @@ SILVER_TRIPS = "silver_trips"
 SILVER_ZONES = "silver_zones"
 QUALITY_ISSUES = "data_quality_issues"
 
-GOLD_VIEWS = ("gold_trip_enriched", "gold_daily_trip_summary", "gold_zone_performance")
-
 STEP_BRONZE = "bronze_load"
 STEP_SILVER = "silver_transform"
 STEP_GOLD = "gold_mart"
