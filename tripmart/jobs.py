@@ -273,47 +273,58 @@ def monthly_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, mean duration and mean total per pickup hour, weekdays against weekends."""
     return an.hourly_demand_profile(_silver(spark, source_dir)[1])
 
 
 def borough_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue and mean distance per pickup-to-drop-off borough pair."""
     return an.borough_flow_matrix(_silver(spark, source_dir)[1])
 
 
 def top_routes_per_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each pickup zone's three most frequent drop-off zones, ties kept."""
     return an.top_routes_per_pickup_zone(_silver(spark, source_dir)[1])
 
 
 def payment_mix_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payment label counts and shares within each time-of-day period."""
     return an.payment_mix_by_period(_silver(spark, source_dir)[1])
 
 
 def daily_revenue_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup date, the exact total of each money column."""
     return an.daily_revenue_components(_silver(spark, source_dir)[1])
 
 
 def vendor_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per pickup date and meter vendor."""
     return an.vendor_daily_summary(_silver(spark, source_dir)[1])
 
 
 def tip_rate_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips as a share of fares over card-paid trips, per pickup borough."""
     return an.tip_rate_by_borough(_silver(spark, source_dir)[1])
 
 
 def airport_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily pickups, revenue and mean distance at each airport zone."""
     tables, silver = _silver(spark, source_dir)
     return an.airport_daily_trips(silver, tables.silver_zones(), tables.lookup_small)
 
 
 def store_forward_daily_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup date, stored-and-forwarded trips, unreadable flags and the stored share."""
     return an.store_forward_daily_share(_silver(spark, source_dir)[1])
 
 
 def weekend_weekday_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average trips per day in each time-of-day period, weekends against weekdays."""
     return an.weekend_weekday_comparison(_silver(spark, source_dir)[1])
 
 
 def zone_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and revenue per pickup date and pickup zone id."""
     return an.zone_daily_revenue(_silver(spark, source_dir)[1])
 
 
@@ -321,18 +332,22 @@ def zone_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def duration_quantiles_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile duration per time-of-day period."""
     return ap.duration_quantiles_by_period(_silver(spark, source_dir)[1])
 
 
 def distinct_routes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup date, trips and the approximate number of distinct zone pairs."""
     return ap.distinct_routes_daily(_silver(spark, source_dir)[1])
 
 
 def fare_median_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate median rounded total amount per pickup zone id."""
     return ap.fare_median_by_zone(_silver(spark, source_dir)[1])
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup zone ids holding at least 2% of cleaned trips, with their counts."""
     return ap.top_pickup_zones(_silver(spark, source_dir)[1])
 
 
@@ -345,14 +360,17 @@ def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def audit_step_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per layer: attempts, successes, failures, latest outcome and last success time."""
     return ad.audit_step_summary(SourceTables(spark, source_dir).audit())
 
 
 def failed_attempts_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every failed attempt with its error message's first line and length."""
     return ad.failed_attempts_report(SourceTables(spark, source_dir).audit())
 
 
 def audit_daily_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of the audit log: attempts, failures and whether gold was published."""
     return ad.audit_daily_outcomes(SourceTables(spark, source_dir).audit())
 
 
