@@ -36,6 +36,12 @@ def _silver(spark: SparkSession, source_dir: str) -> tuple[SourceTables, DataFra
     return tables, tables.silver()
 
 
+def _silver_rows(spark: SparkSession, source_dir: str) -> tuple[SourceTables, DataFrame]:
+    """Silver without trip ids, for reports that only aggregate."""
+    tables = SourceTables(spark, source_dir)
+    return tables, tables.silver(with_ids=False)
+
+
 # ---- bronze and its checks -------------------------------------------------------------
 
 
@@ -71,13 +77,13 @@ def repeated_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_issue_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date: rows arrived and rows breaking each data-quality rule."""
-    return qa.quality_issue_daily_counts(SourceTables(spark, source_dir).bronze())
+    return qa.quality_issue_daily_counts(SourceTables(spark, source_dir).bronze(with_ids=False))
 
 
 def unknown_zone_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trip zone ids missing from the lookup, with the rows each one drops."""
     tables = SourceTables(spark, source_dir)
-    return qa.unknown_zone_ids(tables.bronze(), tables.zones(), tables.lookup_small)
+    return qa.unknown_zone_ids(tables.bronze(with_ids=False), tables.zones(), tables.lookup_small)
 
 
 def trips_outside_period(
@@ -89,7 +95,7 @@ def trips_outside_period(
     """Trip rows whose pickup date lies outside the months the trip file covers."""
     tables = SourceTables(spark, source_dir)
     return qa.trips_outside_period(
-        tables.bronze(), tables.silver_zones(), period_start, period_end, tables.lookup_small
+        tables.bronze(with_ids=False), tables.silver_zones(), period_start, period_end, tables.lookup_small
     )
 
 
@@ -181,22 +187,22 @@ def trip_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date: trips, exact revenue and means."""
-    return gd.daily_trip_summary(_silver(spark, source_dir)[1])
+    return gd.daily_trip_summary(_silver_rows(spark, source_dir)[1])
 
 
 def zone_pickup_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup zone: pickups, exact revenue, mean fare and tip."""
-    return gd.zone_pickup_stats(_silver(spark, source_dir)[1])
+    return gd.zone_pickup_stats(_silver_rows(spark, source_dir)[1])
 
 
 def zone_dropoff_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per drop-off zone id."""
-    return gd.zone_dropoff_counts(_silver(spark, source_dir)[1])
+    return gd.zone_dropoff_counts(_silver_rows(spark, source_dir)[1])
 
 
 def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup statistics per zone with its drop-off count."""
-    return gd.zone_performance(_silver(spark, source_dir)[1])
+    return gd.zone_performance(_silver_rows(spark, source_dir)[1])
 
 
 # ---- the twelve business reports -------------------------------------------------------
@@ -204,37 +210,37 @@ def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def valid_trip_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips that still pass both rules once distance is rounded."""
-    return rp.valid_trip_count(_silver(spark, source_dir)[1])
+    return rp.valid_trip_count(_silver_rows(spark, source_dir)[1])
 
 
 def revenue_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Overall revenue and mean revenue, fare and tip."""
-    return rp.revenue_summary(_silver(spark, source_dir)[1])
+    return rp.revenue_summary(_silver_rows(spark, source_dir)[1])
 
 
 def payment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips per payment label, most used first."""
-    return rp.payment_mix(_silver(spark, source_dir)[1])
+    return rp.payment_mix(_silver_rows(spark, source_dir)[1])
 
 
 def top_zones_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five pickup zone names with most revenue."""
-    return rp.top_zones_by_revenue(_silver(spark, source_dir)[1])
+    return rp.top_zones_by_revenue(_silver_rows(spark, source_dir)[1])
 
 
 def top_zones_by_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five pickup zone ids with most pickups, by name."""
-    return rp.top_zones_by_trips(gd.zone_performance(_silver(spark, source_dir)[1]))
+    return rp.top_zones_by_trips(gd.zone_performance(_silver_rows(spark, source_dir)[1]))
 
 
 def time_period_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and mean duration per time-of-day period."""
-    return rp.time_period_summary(_silver(spark, source_dir)[1])
+    return rp.time_period_summary(_silver_rows(spark, source_dir)[1])
 
 
 def unusual_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dates with unusually few or many trips against the mean daily count."""
-    return rp.unusual_days(gd.daily_trip_summary(_silver(spark, source_dir)[1]))
+    return rp.unusual_days(gd.daily_trip_summary(_silver_rows(spark, source_dir)[1]))
 
 
 def above_zone_mean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -245,22 +251,22 @@ def above_zone_mean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def zone_revenue_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every pickup zone ranked by revenue."""
-    return rp.zone_revenue_rank(gd.zone_performance(_silver(spark, source_dir)[1]))
+    return rp.zone_revenue_rank(gd.zone_performance(_silver_rows(spark, source_dir)[1]))
 
 
 def zone_rank_in_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup zones ranked within their borough by pickups."""
-    return rp.zone_rank_in_borough(gd.zone_performance(_silver(spark, source_dir)[1]))
+    return rp.zone_rank_in_borough(gd.zone_performance(_silver_rows(spark, source_dir)[1]))
 
 
 def revenue_day_over_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each trip date's revenue against the previous trip date's."""
-    return rp.revenue_day_over_day(gd.daily_trip_summary(_silver(spark, source_dir)[1]))
+    return rp.revenue_day_over_day(gd.daily_trip_summary(_silver_rows(spark, source_dir)[1]))
 
 
 def top_zones_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     """The top three pickup zones per borough, ties kept."""
-    return rp.top_zones_per_borough(gd.zone_performance(_silver(spark, source_dir)[1]))
+    return rp.top_zones_per_borough(gd.zone_performance(_silver_rows(spark, source_dir)[1]))
 
 
 # ---- further reports -------------------------------------------------------------------
@@ -269,63 +275,63 @@ def top_zones_per_borough(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_trip_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup month over both trip layouts."""
     tables = SourceTables(spark, source_dir)
-    return an.monthly_trip_summary(tables.silver((LEGACY_TRIPS, TRIPS)))
+    return an.monthly_trip_summary(tables.silver((LEGACY_TRIPS, TRIPS), with_ids=False))
 
 
 def hourly_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, mean duration and mean total per pickup hour, weekdays against weekends."""
-    return an.hourly_demand_profile(_silver(spark, source_dir)[1])
+    return an.hourly_demand_profile(_silver_rows(spark, source_dir)[1])
 
 
 def borough_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and mean distance per pickup-to-drop-off borough pair."""
-    return an.borough_flow_matrix(_silver(spark, source_dir)[1])
+    return an.borough_flow_matrix(_silver_rows(spark, source_dir)[1])
 
 
 def top_routes_per_pickup_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each pickup zone's three most frequent drop-off zones, ties kept."""
-    return an.top_routes_per_pickup_zone(_silver(spark, source_dir)[1])
+    return an.top_routes_per_pickup_zone(_silver_rows(spark, source_dir)[1])
 
 
 def payment_mix_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment label counts and shares within each time-of-day period."""
-    return an.payment_mix_by_period(_silver(spark, source_dir)[1])
+    return an.payment_mix_by_period(_silver_rows(spark, source_dir)[1])
 
 
 def daily_revenue_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date, the exact total of each money column."""
-    return an.daily_revenue_components(_silver(spark, source_dir)[1])
+    return an.daily_revenue_components(_silver_rows(spark, source_dir)[1])
 
 
 def vendor_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, revenue and mean duration per pickup date and meter vendor."""
-    return an.vendor_daily_summary(_silver(spark, source_dir)[1])
+    return an.vendor_daily_summary(_silver_rows(spark, source_dir)[1])
 
 
 def tip_rate_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tips as a share of fares over card-paid trips, per pickup borough."""
-    return an.tip_rate_by_borough(_silver(spark, source_dir)[1])
+    return an.tip_rate_by_borough(_silver_rows(spark, source_dir)[1])
 
 
 def airport_daily_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily pickups, revenue and mean distance at each airport zone."""
-    tables, silver = _silver(spark, source_dir)
+    tables, silver = _silver_rows(spark, source_dir)
     return an.airport_daily_trips(silver, tables.silver_zones(), tables.lookup_small)
 
 
 def store_forward_daily_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date, stored-and-forwarded trips, unreadable flags and the stored share."""
-    return an.store_forward_daily_share(_silver(spark, source_dir)[1])
+    return an.store_forward_daily_share(_silver_rows(spark, source_dir)[1])
 
 
 def weekend_weekday_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
     """Average trips per day in each time-of-day period, weekends against weekdays."""
-    return an.weekend_weekday_comparison(_silver(spark, source_dir)[1])
+    return an.weekend_weekday_comparison(_silver_rows(spark, source_dir)[1])
 
 
 def zone_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips and revenue per pickup date and pickup zone id."""
-    return an.zone_daily_revenue(_silver(spark, source_dir)[1])
+    return an.zone_daily_revenue(_silver_rows(spark, source_dir)[1])
 
 
 # ---- approximate statistics ------------------------------------------------------------
@@ -333,22 +339,22 @@ def zone_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def duration_quantiles_by_period(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median and 90th percentile duration per time-of-day period."""
-    return ap.duration_quantiles_by_period(_silver(spark, source_dir)[1])
+    return ap.duration_quantiles_by_period(_silver_rows(spark, source_dir)[1])
 
 
 def distinct_routes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date, trips and the approximate number of distinct zone pairs."""
-    return ap.distinct_routes_daily(_silver(spark, source_dir)[1])
+    return ap.distinct_routes_daily(_silver_rows(spark, source_dir)[1])
 
 
 def fare_median_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median rounded total amount per pickup zone id."""
-    return ap.fare_median_by_zone(_silver(spark, source_dir)[1])
+    return ap.fare_median_by_zone(_silver_rows(spark, source_dir)[1])
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pickup zone ids holding at least 2% of cleaned trips, with their counts."""
-    return ap.top_pickup_zones(_silver(spark, source_dir)[1])
+    return ap.top_pickup_zones(_silver_rows(spark, source_dir)[1])
 
 
 def fare_estimate_model(spark: SparkSession, source_dir: str) -> DataFrame:

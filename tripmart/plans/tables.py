@@ -47,9 +47,14 @@ class SourceTables:
         """A trip file's source columns with trip ids in storage order."""
         return tr.number_rows_in_storage_order(self.raw_trips(name))
 
-    def bronze(self, names: tuple[str, ...] = (TRIPS,)) -> DataFrame:
-        """Bronze trips from the named trip files, numbered in the given order."""
-        return tr.bronze_trips([self.raw_trips(n, i) for i, n in enumerate(names)])
+    def bronze(self, names: tuple[str, ...] = (TRIPS,), with_ids: bool = True) -> DataFrame:
+        """Bronze trips from the named trip files, numbered in the given order.
+
+        with_ids=False leaves out trip_id, which saves the numbering work for reports that
+        only aggregate.
+        """
+        sources = [self.raw_trips(n, i) for i, n in enumerate(names)]
+        return tr.bronze_trips(sources) if with_ids else tr.bronze_rows(sources)
 
     def raw_zones(self, name: str = ZONES) -> DataFrame:
         return zn.read_zone_lookup(self.spark, self.path(name))
@@ -66,9 +71,9 @@ class SourceTables:
         """Whether the zone lookup was measured small enough to broadcast."""
         return fits_broadcast(self.zones())
 
-    def silver(self, names: tuple[str, ...] = (TRIPS,)) -> DataFrame:
+    def silver(self, names: tuple[str, ...] = (TRIPS,), with_ids: bool = True) -> DataFrame:
         """The silver trip fact computed from the named trip files and the zone lookup."""
-        return sv.silver_trips(self.bronze(names), self.silver_zones(), self.lookup_small)
+        return sv.silver_trips(self.bronze(names, with_ids), self.silver_zones(), self.lookup_small)
 
     def audit(self) -> DataFrame:
         return au.read_audit_log(self.spark, self.path(AUDIT))

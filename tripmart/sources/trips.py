@@ -44,7 +44,7 @@ def read_trip_source(
     return with_lineage(raw, source_order)
 
 
-def spread_if_narrow(scan: DataFrame, numbered: DataFrame, id_col: str) -> DataFrame:
+def spread_if_narrow(scan: DataFrame, numbered: DataFrame, id_col: str | None) -> DataFrame:
     """Split numbered rows over more tasks when their scan yields fewer splits than slots.
 
     Large inputs already arrive in many splits and are left alone. A few big row groups would
@@ -61,6 +61,8 @@ def spread_if_narrow(scan: DataFrame, numbered: DataFrame, id_col: str) -> DataF
         return numbered
     if splits >= slots:
         return numbered
+    if id_col is None:
+        return numbered.repartition(slots)
     return numbered.repartitionByRange(slots, id_col)
 
 
@@ -148,6 +150,20 @@ def bronze_trips(sources: Sequence[DataFrame]) -> DataFrame:
     return number_rows_in_storage_order(combined).select(*BRONZE_TRIP_COLUMNS)
 
 
+def bronze_rows(sources: Sequence[DataFrame]) -> DataFrame:
+    """Conformed bronze rows of every source without trip ids, for reports that aggregate.
+
+    Numbering needs a pass over every file's row count and a join; reports whose result does
+    not carry a trip id skip both. A narrow scan is still dealt out over the task slots.
+    """
+    conformed = [conform_trips(s) for s in sources]
+    combined = conformed[0]
+    for other in conformed[1:]:
+        combined = combined.unionByName(other)
+    rows = combined.drop(*LINEAGE_COLUMNS)
+    return spread_if_narrow(combined, rows, None)
+
+
 def read_bronze_sources(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """Read trip sources in load order; each path is one group of like files."""
     return [read_trip_source(spark, p, i) for i, p in enumerate(paths)]
