@@ -87,3 +87,56 @@ def test_stored_bronze_pushes_the_distance_filter(lake):
 
     plan = plan_of(sv.silver_trips(lake.bronze_trips(), lake.silver_zones()))
     assert "GreaterThan(trip_distance,0.0)" in plan
+
+
+def _tree(plan: str) -> list[tuple[int, str]]:
+    """(depth, node) pairs of the formatted plan's tree, in order."""
+    nodes = []
+    for line in plan.split("\n\n")[0].splitlines()[1:]:
+        stripped = line.lstrip(" :+-")
+        if stripped:
+            nodes.append((len(line) - len(stripped), stripped))
+    return nodes
+
+
+def _single_partition_ids(plan: str) -> set[str]:
+    ids = set()
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
+        if line.startswith("(") and ") Exchange" in line:
+            args = next((x for x in lines[i + 1 : i + 5] if x.startswith("Arguments")), "")
+            if "SinglePartition" in args:
+                ids.add(line.split(")")[0] + ")")
+    return ids
+
+
+def _paths_to_scans_aggregate(nodes: list[tuple[int, str]], start: int) -> bool:
+    """Whether every scan below nodes[start] has an aggregation between it and nodes[start]."""
+    depth = nodes[start][0]
+    stack: list[tuple[int, bool]] = []
+    for d, name in nodes[start + 1 :]:
+        if d <= depth:
+            break
+        while stack and stack[-1][0] >= d:
+            stack.pop()
+        aggregated = any(a for _, a in stack) or "HashAggregate" in name or "ObjectHashAggregate" in name
+        if name.startswith("Scan") and not any(a for _, a in stack):
+            return False
+        stack.append((d, aggregated))
+    return True
+
+
+@pytest.mark.parametrize(
+    "job",
+    ["data_quality_issues", "above_zone_mean", "revenue_day_over_day", "zone_revenue_rank", "unusual_days",
+     "top_routes_per_pickup_zone", "assign_trip_ids"],
+)
+def test_single_partition_exchanges_only_above_aggregates(spark, sf001, job):
+    from tripmart import jobs
+
+    plan = plan_of(getattr(jobs, job)(spark, sf001))
+    singles = _single_partition_ids(plan)
+    nodes = _tree(plan)
+    for i, (_, name) in enumerate(nodes):
+        if name.startswith("Exchange") and any(name.endswith(x) for x in singles):
+            assert _paths_to_scans_aggregate(nodes, i), f"{job}: {name} has a scan below it without aggregation"
