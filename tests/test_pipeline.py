@@ -121,3 +121,21 @@ def test_no_trips(spark, tmp_path, fixture_files):
                rp.zone_revenue_rank(perf), rp.zone_rank_in_borough(perf), rp.revenue_day_over_day(daily),
                rp.top_zones_per_borough(perf)]:
         assert df.count() == 0
+
+
+def test_audited_layer_load_appends_one_row(spark, sf0001):
+    import os
+
+    from tests.compare import assert_same_rows
+    from tripmart import jobs
+
+    prior = spark.read.parquet(os.path.join(sf0001, "pipeline_runs.parquet"))
+    result = jobs.audited_layer_load(spark, sf0001)
+    top = prior.agg(F.max("run_id")).first()[0]
+    old = result.where(F.col("run_id") <= top)
+    assert_same_rows(old.collect(), prior.select(*result.columns).collect(), "audit rows kept")
+    new = result.where(F.col("run_id") > top).collect()
+    assert len(new) == 1
+    row = new[0]
+    assert (row["run_id"], row["step_name"], row["status"], row["error_message"]) == (top + 1, "bronze_load", "success", None)
+    assert row["run_time"] is not None
