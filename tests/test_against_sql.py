@@ -55,6 +55,7 @@ READ_ONLY = {
     jobs.unknown_zone_ids: "unknown_zone_ids",
     jobs.zone_edition_changes: "zone_edition_changes",
     jobs.quality_issue_daily_counts: "quality_issue_daily_counts",
+    jobs.trip_reversals: "trip_reversals",
     jobs.weekend_weekday_comparison: "weekend_weekday_comparison",
     jobs.zone_daily_revenue: "zone_daily_revenue",
     jobs.audit_step_summary: "audit_step_summary",

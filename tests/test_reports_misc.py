@@ -69,3 +69,33 @@ def test_zone_edition_changes(spark):
     )
     got = {r["location_id"]: r["change"] for r in zd.zone_edition_changes(old, new).collect()}
     assert got == {1: "changed", 3: "retired", 5: "added"}
+
+
+def test_trip_reversals(spark):
+    from decimal import Decimal
+
+    from tripmart.operators import quality as qa
+    from tripmart.schemas import BRONZE_TRIP_SCHEMA
+
+    t = dt.datetime(2026, 1, 5, 8, 0)
+    money = [10.0, 0.5, 0.5, 2.0, 0.0, 1.0, 14.0, 2.5, 0.0, 0.75]
+
+    def row(trip_id, pu_zone, amounts, pickup=t):
+        return (trip_id, 1, pickup, pickup + dt.timedelta(minutes=9), 1, 2.0, 1, "N", pu_zone, 2, 1, *amounts)
+
+    negated = [-x for x in money]
+    mixed = [-10.0] + money[1:6] + [-14.0] + money[7:]
+    # made-up trips for the test: an original sent twice and reversed once, a reversal with no
+    # original, and a row with mixed signs that is neither an original nor a reversal
+    rows = [
+        row(1, 5, money), row(2, 5, money), row(3, 5, negated),
+        row(4, 6, negated),
+        row(5, 7, mixed),
+    ]
+    bronze = spark.createDataFrame(rows, BRONZE_TRIP_SCHEMA)
+    got = qa.trip_reversals(bronze).collect()
+    assert len(got) == 1
+    r = got[0]
+    assert (r["pickup_date"], r["reversal_rows"], r["matched_reversals"], r["reversed_amount"]) == (
+        dt.date(2026, 1, 5), 2, 1, Decimal("14.00")
+    )

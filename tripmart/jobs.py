@@ -75,6 +75,11 @@ def repeated_trip_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return qa.repeated_trip_records(raw)
 
 
+def trip_reversals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per pickup date: reversal records, those cancelling an original, and the amount cancelled."""
+    return qa.trip_reversals(SourceTables(spark, source_dir).bronze(with_ids=False))
+
+
 def quality_issue_daily_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per pickup date: rows arrived and rows breaking each data-quality rule."""
     return qa.quality_issue_daily_counts(SourceTables(spark, source_dir).bronze(with_ids=False))

@@ -7,10 +7,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.features import round_money
 from tripmart.operators.ids import DEFAULT_BUCKET_SIZE, number_by_group_then_key
 from tripmart.operators.joins import fits_broadcast, maybe_broadcast
 from tripmart.operators.silver import valid_trip_condition
-from tripmart.schemas import AUDIT_STATUSES, DISTANCE_INVALID, DURATION_INVALID
+from tripmart.schemas import AUDIT_STATUSES, DISTANCE_INVALID, DURATION_INVALID, MONEY_COLUMNS
 
 ISSUE_ORDER = [DURATION_INVALID, DISTANCE_INVALID]
 
@@ -198,3 +199,43 @@ def assert_zone_keys(raw_zones: DataFrame) -> None:
     if bad:
         shown = ", ".join(f"{r['k']!r} x{r['n']}" for r in bad)
         raise ConstraintViolation(f"zone lookup has NULL or repeated LocationID: {shown}")
+
+
+def trip_reversals(bronze: DataFrame) -> DataFrame:
+    """Per pickup date: reversal records, how many cancel an original record, and the amount
+    they cancel.
+
+    A reversal has a negative total and no positive amount; an original has a positive total
+    and no negative amount. They match when every other column is equal (NULL equal to NULL)
+    and every amount has the same magnitude. Matching counts originals and reversals per
+    key and pairs them one to one (the smaller count), so no pairs are ever formed and a key
+    holding many copies costs one partial row per task.
+    """
+    money = list(MONEY_COLUMNS)
+    other = [c for c in bronze.columns if c not in money and c != "trip_id"]
+    non_positive = F.lit(True)
+    non_negative = F.lit(True)
+    for c in money:
+        non_positive = non_positive & F.coalesce(F.col(c) <= 0, F.lit(True))
+        non_negative = non_negative & F.coalesce(F.col(c) >= 0, F.lit(True))
+    reversal = F.coalesce(F.col("total_amount") < 0, F.lit(False)) & non_positive
+    original = F.coalesce(F.col("total_amount") > 0, F.lit(False)) & non_negative
+    keyed = bronze.where(reversal | original).select(
+        *other, *[F.abs(c).alias(c) for c in money], reversal.alias("_reversal")
+    )
+    per_key = keyed.groupBy(*other, *money).agg(
+        F.count_if(F.col("_reversal")).alias("_reversals"),
+        F.count_if(~F.col("_reversal")).alias("_originals"),
+    )
+    matched = F.least("_reversals", "_originals")
+    return (
+        per_key.where(F.col("_reversals") > 0)
+        .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
+        .agg(
+            F.sum("_reversals").cast("bigint").alias("reversal_rows"),
+            F.sum(matched).cast("bigint").alias("matched_reversals"),
+            F.sum(matched * round_money(F.col("total_amount"), "total_amount")).cast("decimal(24,2)").alias(
+                "reversed_amount"
+            ),
+        )
+    )
