@@ -28,6 +28,7 @@ READ_ONLY = {
     jobs.zone_pickup_stats: "zone_pickup_stats",
     jobs.zone_dropoff_counts: "zone_dropoff_counts",
     jobs.zone_performance: "zone_performance",
+    jobs.zone_performance_by_edition: "zone_performance_by_edition",
     jobs.valid_trip_count: "valid_trip_count",
     jobs.revenue_summary: "revenue_summary",
     jobs.payment_mix: "payment_mix",

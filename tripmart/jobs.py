@@ -210,6 +210,15 @@ def zone_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return gd.zone_performance(_silver_rows(spark, source_dir)[1])
 
 
+def zone_performance_by_edition(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Zone performance with zone attributes from the current lookup edition: the trips are
+    those cleaned with the first edition, retired zone ids keep their figures with NULL
+    attributes, so renamed or re-boroughed zones show under their current names."""
+    tables, silver = _silver_rows(spark, source_dir)
+    current = tables.silver_zones(ZONES_NEXT)
+    return gd.zone_performance(sv.relabel_zones(silver, current, tables.lookup_small))
+
+
 # ---- the twelve business reports -------------------------------------------------------
 
 
