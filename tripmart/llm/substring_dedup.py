@@ -119,14 +119,17 @@ def _repeated(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-def _texts(ids: pa.ChunkedArray, texts: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
-    """Ids and word numbers of the documents that have a window, by ascending id."""
-    numbers = _texts.__dict__.setdefault("known", WordNumbers())
-    order = np.argsort(ids.fill_null(0).to_numpy(zero_copy_only=False), kind="stable")
-    for i in order.tolist():
-        doc, words = ids[i].as_py(), (texts[i].as_py() or b"").split()
-        if doc is not None and len(words) >= WINDOW:
-            yield doc, np.fromiter(map(numbers.__getitem__, words), np.uint64, len(words))
+def _texts(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """Ids and texts of the documents that have an id, by ascending id."""
+    texts = table["words"].to_pylist()
+    for doc, i in sorted((doc, i) for i, doc in enumerate(table["doc_id"].to_pylist()) if doc is not None):
+        yield doc, texts[i] or b""
+
+
+def _numbers(text: bytes, known: WordNumbers) -> np.ndarray:
+    """The number of each word; none for a text without a full window."""
+    words = text.split()
+    return np.fromiter(map(known.__getitem__, words), np.uint64, len(words)) if len(words) >= WINDOW else np.zeros(0, np.uint64)
 
 
 def _block_hashes(numbers: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -139,9 +142,12 @@ def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
     """Packed by group of documents: the slot and hash of the windows that matter."""
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordNumbers()
         for batch in batches:
             docs, slots, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint32)]
-            for doc, numbers in _texts(batch.column("doc_id"), batch.column("words")):
+            for doc, text in _texts(batch):
+                if not len(numbers := _numbers(text, known)):
+                    continue
                 slot, short = _block_hashes(numbers, groups)
                 docs.append(np.full(len(slot), doc))
                 slots.append(slot)
@@ -180,9 +186,11 @@ def _find_repeats(documents: DataFrame, anchors: DataFrame, groups: int) -> Data
         order = np.argsort(docs, kind="stable")
         docs, marks = docs[order], (slots.astype(np.uint64) << np.uint64(32) | hashes)[order]
         ids, starts, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, wide)]
-        for doc, numbers in _texts(texts["doc_id"], texts["words"]) if len(docs) else ():
+        known = WordNumbers()
+        for doc, text in _texts(texts) if len(docs) else ():
             own = marks[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, "right")]
             if len(own):
+                numbers = _numbers(text, known)
                 slot, short = _block_hashes(numbers, groups)
                 hit = np.r_[0, np.cumsum(np.isin(slot.astype(np.uint64) << np.uint64(32) | short, own))]
                 inside = WINDOW - BLOCK + 1
