@@ -22,6 +22,8 @@ WHITE_SPACE = b" \t\n\x0b\x0c\r"
 # Shorter lines, in code points, are never dropped; nor are lines in fewer documents.
 SHORTEST, FEWEST_DOCUMENTS = 40, 5
 BATCHES, RUNS_A_LEVEL = 4, 2
+# A line that very many documents hold is looked up in so many parts.
+SALTS = 32
 
 
 def line_key(line: bytes) -> bytes | None:
@@ -95,8 +97,10 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     repeated = runs.known().where(F.col("documents") >= FEWEST_DOCUMENTS).where("last_id is not null")
+    repeated = repeated.select("line", "last_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
     dropped = (
-        lines.join(repeated.select("line", "last_id"), "line").where("doc_id is null or doc_id < last_id")
+        salted.join(repeated, ["line", "salt"]).where("doc_id is null or doc_id < last_id")
         .groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line").alias("_dropped"))
     )
     names = [c for c in documents.columns if c not in ("n_lines", "n_dropped")]
