@@ -29,8 +29,10 @@ from tripmart.llm.shared import whole_keys
 WINDOW, BLOCK = 13, 7
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 # Text bytes to a group of documents or hashes; a task holds one group at a time.
-GROUP_BYTES = 16 << 20
-KNOWN_WORDS = 1 << 20
+GROUP_BYTES = 8 << 20
+# Windows hashed at a time, and words whose numbers are remembered.
+WINDOWS_AT_A_TIME = 1 << 20
+KNOWN_WORDS = 1 << 18
 
 PACKED = "slot int, decided boolean, docs binary, hashes binary, starts binary"
 PACKED_ARROW = pa.schema({"slot": pa.int32(), "decided": pa.bool_(), "docs": pa.binary(), "hashes": pa.binary(), "starts": pa.binary()})
@@ -144,15 +146,18 @@ def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordNumbers()
         for batch in batches:
-            docs, slots, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint32)]
+            held, count = [], 0
             for doc, text in _texts(batch):
-                if not len(numbers := _numbers(text, known)):
-                    continue
-                slot, short = _block_hashes(numbers, groups)
-                docs.append(np.full(len(slot), doc))
-                slots.append(slot)
-                hashes.append(short << 1 | (np.arange(len(slot)) % BLOCK == 0))
-            yield from sent(np.concatenate(docs), np.concatenate(slots), np.concatenate(hashes).astype(np.uint32))
+                if len(numbers := _numbers(text, known)):
+                    slot, short = _block_hashes(numbers, groups)
+                    blocks = (np.arange(len(slot)) % BLOCK == 0).astype(np.uint32)
+                    held.append((np.full(len(slot), doc), slot, short << 1 | blocks))
+                    count += len(slot)
+                if count >= WINDOWS_AT_A_TIME:
+                    yield from sent(*map(np.concatenate, zip(*held)))
+                    held, count = [], 0
+            if held:
+                yield from sent(*map(np.concatenate, zip(*held)))
 
     def sent(docs: np.ndarray, slots: np.ndarray, hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
         later, matters = _anchored(slots.astype(np.int64) << 32 | hashes, docs)
