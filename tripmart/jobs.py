@@ -22,12 +22,14 @@ from tripmart.operators import quality as qa
 from tripmart.operators import reports as rp
 from tripmart.operators import silver as sv
 from tripmart.operators import zones as zd
+from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import layers
 from tripmart.plans.layers import Lakehouse
 from tripmart.plans.storage import new_run_folder
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
 from tripmart.schemas import MONEY_COLUMNS
 from tripmart.sources import drift
+from tripmart.sources.trips import LINEAGE_COLUMNS
 from tripmart.streaming import runs as streams
 
 
@@ -59,7 +61,7 @@ def bronze_zones_table(spark: SparkSession, source_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Renamed, kept, missing and unknown columns of each trip file against bronze."""
     tables = SourceTables(spark, source_dir)
-    sources = [(name, spark.read.parquet(tables.path(name))) for name in (LEGACY_TRIPS, TRIPS)]
+    sources = [(name, tables.raw_trips(name).drop(*LINEAGE_COLUMNS)) for name in (LEGACY_TRIPS, TRIPS)]
     return drift.schema_drift_report(spark, sources)
 
 
@@ -184,7 +186,7 @@ def trip_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trips re-labelled with the current zone edition; retired zones give NULLs."""
     tables, silver = _silver(spark, source_dir)
     current = tables.silver_zones(ZONES_NEXT)
-    return sv.relabel_zones(silver, current, tables.lookup_small).select(*_ZONE_LOOKUP_COLUMNS)
+    return sv.relabel_zones(silver, current, fits_broadcast(current)).select(*_ZONE_LOOKUP_COLUMNS)
 
 
 # ---- gold ------------------------------------------------------------------------------
@@ -216,7 +218,7 @@ def zone_performance_by_edition(spark: SparkSession, source_dir: str) -> DataFra
     attributes, so renamed or re-boroughed zones show under their current names."""
     tables, silver = _silver_rows(spark, source_dir)
     current = tables.silver_zones(ZONES_NEXT)
-    return gd.zone_performance(sv.relabel_zones(silver, current, tables.lookup_small))
+    return gd.zone_performance(sv.relabel_zones(silver, current, fits_broadcast(current)))
 
 
 # ---- the twelve business reports -------------------------------------------------------
@@ -496,7 +498,7 @@ def medallion_rerun(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _stream_source(spark: SparkSession, source_dir: str) -> tuple[str, str]:
-    return source_dir, f"{TRIPS}.parquet"
+    return SourceTables(spark, source_dir).path(TRIPS), "*.parquet"
 
 
 def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ def distance_issue() -> Column:
 def quality_issues(bronze: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) -> DataFrame:
     """One row per (bronze trip, broken rule) with dense issue ids.
 
-    Bronze is scanned once: each row yields zero, one or two rule labels. Ids number all
-    duration issues first, then all distance issues, each in trip id order.
+    Each row yields zero, one or two rule labels. Ids number all duration issues first, then
+    all distance issues, each in trip id order.
     """
     labels = F.array_compact(
         F.array(
@@ -153,9 +153,11 @@ def repeated_trip_records(raw_with_ids: DataFrame, id_col: str = "trip_id") -> D
 def check_constraints(raw_zones: DataFrame, audit: DataFrame) -> DataFrame:
     """Violations of the key and status rules of the zone lookup and the audit log.
 
-    Six rows, one per rule, each a count (0 when clean).
+    Six rows, one per rule, each a count (0 when clean). Zone ids are compared as the numbers
+    they are stored as, so text ids 1 and 01 are a repeated id.
     """
-    zone_keys = raw_zones.groupBy(F.col("LocationID").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    zone_id = F.col("LocationID").try_cast("int")
+    zone_keys = raw_zones.groupBy(zone_id.alias("k")).agg(F.count(F.lit(1)).alias("n"))
     zone_stats = zone_keys.agg(
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("zone_id_null"),
         F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("zone_id_repeated"),
@@ -187,18 +189,12 @@ class ConstraintViolation(RuntimeError):
     """A stored table would break one of its key or status rules."""
 
 
-def zone_key_violations(raw_zones: DataFrame) -> DataFrame:
-    """Rows of the zone lookup's key rules with a non-zero count."""
-    keys = raw_zones.groupBy(F.col("LocationID").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    return keys.where(F.col("k").isNull() | (F.col("n") > 1))
-
-
-def assert_zone_keys(raw_zones: DataFrame) -> None:
-    """Fail when a zone id is NULL or repeated; the check reads only the id column."""
-    bad = zone_key_violations(raw_zones).limit(5).collect()
-    if bad:
-        shown = ", ".join(f"{r['k']!r} x{r['n']}" for r in bad)
-        raise ConstraintViolation(f"zone lookup has NULL or repeated LocationID: {shown}")
+def assert_constraints(raw_zones: DataFrame, audit: DataFrame) -> None:
+    """Fail when any rule of check_constraints has a violation."""
+    broken = check_constraints(raw_zones, audit).where("violations > 0").collect()
+    if broken:
+        shown = ", ".join(f"{r['rule']} ({r['violations']})" for r in broken)
+        raise ConstraintViolation(f"the zone lookup (LocationID) or the audit log breaks rules: {shown}")
 
 
 def trip_reversals(bronze: DataFrame) -> DataFrame:

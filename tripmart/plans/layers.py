@@ -98,35 +98,31 @@ def write_together(writes: dict[str, Callable[[], str]]) -> dict[str, str]:
 
 
 def load_bronze_zones(lake: Lakehouse, zone_path: str) -> str:
-    """Validate the zone lookup's keys and write a bronze zone version (not yet published)."""
+    """Check the zone lookup and the audit log, and write a bronze zone version (not yet
+    published)."""
     raw = zn.read_zone_lookup(lake.spark, zone_path)
-    qa.assert_zone_keys(raw)
+    qa.assert_constraints(raw, lake.audit.read())
     return _write_counted(lake.store, BRONZE_ZONES, zn.conform_zones(raw).coalesce(1))
 
 
 def load_bronze(lake: Lakehouse, trip_paths: Sequence[str], zone_path: str) -> None:
     """Bronze layer: every trip source conformed and numbered in load order, and the zones.
 
-    Schemas are checked before any data is read (an unknown column fails the load); the zone
-    keys are checked before the zone table is written. Both tables are written concurrently
-    and published together only after both writes succeed.
+    Schemas are checked before any data is read (an unknown column in any file fails the
+    load), zone keys and audit log before any trip is written. Both tables are published
+    together, only after both writes succeed.
     """
     sources = tr.read_bronze_sources(lake.spark, trip_paths)
     trips = tr.bronze_trips(sources)
-    locations = write_together(
-        {
-            BRONZE_ZONES: lambda: load_bronze_zones(lake, zone_path),
-            BRONZE_TRIPS: lambda: _write_counted(lake.store, BRONZE_TRIPS, trips),
-        }
-    )
-    lake.store.publish(locations)
+    zones = load_bronze_zones(lake, zone_path)
+    lake.store.publish({BRONZE_ZONES: zones, BRONZE_TRIPS: _write_counted(lake.store, BRONZE_TRIPS, trips)})
 
 
 def transform_silver(lake: Lakehouse) -> None:
     """Silver layer: zone dimension, cleaned trip fact and issue table, published together.
 
-    The fact is written partitioned by pickup date without a shuffle: bronze arrives roughly
-    in time order, so each task holds few dates and writes few files.
+    The fact is partitioned by pickup date and rebalanced by it before the write, so small
+    dates share a task, large ones are split, and the number of files follows the data.
     """
     bronze = lake.bronze_trips()
     zones = sv.silver_zones(lake.bronze_zones())
@@ -137,7 +133,7 @@ def transform_silver(lake: Lakehouse) -> None:
         {
             SILVER_ZONES: lambda: _write_counted(lake.store, SILVER_ZONES, zones.coalesce(1)),
             SILVER_TRIPS: lambda: _write_counted(
-                lake.store, SILVER_TRIPS, trips, partition_by=["pickup_date"], sort_within=["pickup_date"]
+                lake.store, SILVER_TRIPS, trips.hint("rebalance", "pickup_date"), partition_by=["pickup_date"], sort_within=["pickup_date"]
             ),
             QUALITY_ISSUES: lambda: _write_counted(lake.store, QUALITY_ISSUES, issues),
         }

@@ -1,23 +1,31 @@
 """Trip files: read, conform to the bronze layout and number rows in storage order.
 
-Files of one source share a layout; sources with different layouts (older and newer file
-schemas) are read separately, conformed by column name and then unioned. Each row keeps its
-file path and row position inside the file, which give a stable, dense trip id without any
-single-task sort.
+Files of different layouts (older and newer file schemas), in one source or several, are read
+separately, matched by column name and unioned. Each row keeps its file path and row position
+inside the file, which give a stable, dense trip id without any single-task sort.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmart.functions.features import nan_to_null
-from tripmart.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast
+from tripmart.operators.joins import maybe_broadcast
 from tripmart.schemas import BRONZE_TRIP_COLUMNS, BRONZE_TRIP_FIELDS, TRIP_SOURCE_RENAMES
 
+# A file's entry in the table of offsets, as a broadcast hash relation holds it, and how large
+# that table may get.
+OFFSET_BYTES = 32
+BROADCAST_BYTE_LIMIT = 256 << 20
+
 SOURCE_COL = "_source"
 FILE_COL = "_file"
 ROW_COL = "_row"
@@ -31,39 +39,50 @@ class UnknownColumnError(ValueError):
 def read_trip_source(
     spark: SparkSession, path: str, source_order: int = 0, glob_filter: str | None = None
 ) -> DataFrame:
-    """Read one trip source (a Parquet file, folder or glob of like files).
+    """Read one trip source: a Parquet file, or a folder or glob of files of any layouts.
 
-    Adds the source's position in load order, each row's file path and its 0-based row
-    position in that file. The position comes from the Parquet reader, so it is the same
-    whatever the split size or number of tasks.
+    A column that only some files have is NULL for the others. Adds the source's position in
+    load order, each row's file path and its 0-based row position in that file. The position
+    comes from the Parquet reader, so it is the same whatever the split size or number of tasks.
     """
     reader = spark.read
     if glob_filter:
         reader = reader.option("pathGlobFilter", glob_filter)
-    raw = reader.parquet(path)
-    return with_lineage(raw, source_order)
+    first = reader.parquet(path)
+    layouts = [with_lineage(df, source_order) for df in read_layouts(first)]
+    combined = layouts[0]
+    for other in layouts[1:]:
+        combined = combined.unionByName(other, allowMissingColumns=True)
+    return combined
 
 
-def spread_if_narrow(scan: DataFrame, numbered: DataFrame, id_col: str | None) -> DataFrame:
-    """Split numbered rows over more tasks when their scan yields fewer splits than slots.
+def read_layouts(scan: DataFrame) -> list[DataFrame]:
+    """The files of a Parquet scan, with all their columns, as one DataFrame per layout.
 
-    Large inputs already arrive in many splits and are left alone. A few big row groups would
-    otherwise keep every later stage on a few tasks; the rows are range-partitioned by id, so
-    each task holds one contiguous, roughly time-ordered slice (and a date-partitioned write
-    stays at few files per task). Catalyst prunes columns and pushes filters below the
-    exchange, so only the columns a report needs move.
+    Spark merges the schemas of files in a distributed job, but refuses to where a column's
+    types clash. The files, in path order, are then halved until each part merges; parts that
+    turn out to have the same schema are read together.
     """
-    try:
-        slots = scan.sparkSession.sparkContext.defaultParallelism
-        splits = scan.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without access to the scan's splits (remote clients) keep the scan as is.
-        return numbered
-    if splits >= slots:
-        return numbered
-    if id_col is None:
-        return numbered.repartition(slots)
-    return numbered.repartitionByRange(slots, id_col)
+    files = [unquote(f) for f in sorted(scan.inputFiles())]
+    if len(files) < 2:
+        return [scan]
+    spark = scan.sparkSession
+    by_schema: dict[str, list[str]] = {}
+    parts = [files]
+    while parts:
+        part = parts.pop()
+        try:
+            schema = spark.read.option("mergeSchema", "true").parquet(*part).schema
+        except (PySparkException, Py4JJavaError) as error:
+            if len(part) == 1 or "MERGE" not in str(error):
+                raise
+            parts += [part[: len(part) // 2], part[len(part) // 2 :]]
+        else:
+            by_schema.setdefault(schema.json(), []).extend(part)
+    return [
+        spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(*part)
+        for schema, part in by_schema.items()
+    ]
 
 
 def with_lineage(raw: DataFrame, source_order: int = 0) -> DataFrame:
@@ -124,21 +143,23 @@ def number_rows_in_storage_order(df: DataFrame, id_col: str = "trip_id") -> Data
     """Number rows 1..N by (source order, file path, row in file), without a global sort.
 
     Only one row per file is aggregated and ordered; each row then gets its file's offset
-    plus its position. The per-file table is broadcast only when the number of input files
-    (known from the file listing, no job needed) is within the broadcast limit.
+    plus its position. Files go by a hash of their path there, so the table of offsets takes
+    16 bytes a file and is broadcast up to millions of files; two paths with one hash fail
+    the job instead of sharing ids.
     """
+    file_key = F.xxhash64(SOURCE_COL, FILE_COL)
     per_file = df.groupBy(SOURCE_COL, FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(SOURCE_COL, FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(
-        SOURCE_COL, FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+        file_key.alias("_file_key"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset")
+    ).groupBy("_file_key").agg(
+        F.when(F.count(F.lit(1)) == 1, F.min("_offset"))
+        .otherwise(F.raise_error(F.lit("two trip files have the same path hash"))).alias("_offset")
     )
-    small = len(df.inputFiles()) <= BROADCAST_ROW_LIMIT
-    joined = df.join(maybe_broadcast(offsets, small), [SOURCE_COL, FILE_COL], "inner")
+    small = OFFSET_BYTES * len(df.inputFiles()) <= BROADCAST_BYTE_LIMIT
+    joined = df.withColumn("_file_key", file_key).join(maybe_broadcast(offsets, small), "_file_key", "inner")
     keep = [c for c in df.columns if c not in LINEAGE_COLUMNS and c != id_col]
-    numbered = joined.select(
-        (F.col("_offset") + F.col(ROW_COL) + F.lit(1)).cast("bigint").alias(id_col), *keep
-    )
-    return spread_if_narrow(df, numbered, id_col)
+    return joined.select((F.col("_offset") + F.col(ROW_COL) + F.lit(1)).cast("bigint").alias(id_col), *keep)
 
 
 def bronze_trips(sources: Sequence[DataFrame]) -> DataFrame:
@@ -154,14 +175,13 @@ def bronze_rows(sources: Sequence[DataFrame]) -> DataFrame:
     """Conformed bronze rows of every source without trip ids, for reports that aggregate.
 
     Numbering needs a pass over every file's row count and a join; reports whose result does
-    not carry a trip id skip both. A narrow scan is still dealt out over the task slots.
+    not carry a trip id skip both.
     """
     conformed = [conform_trips(s) for s in sources]
     combined = conformed[0]
     for other in conformed[1:]:
         combined = combined.unionByName(other)
-    rows = combined.drop(*LINEAGE_COLUMNS)
-    return spread_if_narrow(combined, rows, None)
+    return combined.drop(*LINEAGE_COLUMNS)
 
 
 def read_bronze_sources(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:

@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.operators.joins import BROADCAST_ROW_LIMIT, maybe_broadcast
 from tripmart.schemas import BRONZE_TRIP_COLUMNS
-from tripmart.sources.trips import FILE_COL, LINEAGE_COLUMNS, ROW_COL, conform_trips
+from tripmart.sources.trips import FILE_COL, LINEAGE_COLUMNS, ROW_COL, conform_trips, read_layouts
 
 _LOG_SCHEMA = T.StructType(
     [
@@ -57,10 +57,10 @@ class NumberedBatchSink:
         ).first()
         if seen["done"]:
             return
-        batch = batch.persist()
+        batch = batch.persist()  # at most maxFilesPerTrigger files
         try:
-            files_small = len(batch.inputFiles()) <= BROADCAST_ROW_LIMIT
-            bronze = number_batch(conform_trips(batch), seen["next_id"], files_small)
+            self._refuse_unknown_columns(batch)
+            bronze = number_batch(conform_trips(batch), seen["next_id"])
             carried = F.lit(seen["max_pickup"]).cast("timestamp_ntz")
             stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.max("pickup_datetime").alias("mx")).first()
             location = f"{self.root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
@@ -70,6 +70,14 @@ class NumberedBatchSink:
         finally:
             batch.unpersist()
 
+    def _refuse_unknown_columns(self, batch: DataFrame) -> None:
+        """A stream reads new files by the schema it began with, which would pass over columns
+        that only they have; their own layouts are checked before anything is written."""
+        files = [unquote(row[0]) for row in batch.select(FILE_COL).distinct().collect()]
+        if files:
+            for layout in read_layouts(self.spark.read.parquet(*files)):
+                conform_trips(layout)
+
     def locations(self) -> list[str]:
         """Folders of committed batches, one per batch id (bounded by the number of batches)."""
         rows = self.log().groupBy("batch_id").agg(F.min("location").alias("location")).collect()
@@ -82,16 +90,16 @@ class NumberedBatchSink:
         return self.spark.read.schema(schema).parquet(*paths)
 
 
-def number_batch(conformed: DataFrame, first_id: int, files_small: bool = True) -> DataFrame:
+def number_batch(conformed: DataFrame, first_id: int) -> DataFrame:
     """Bronze rows of one batch numbered from first_id by (file path, row in file).
 
-    Only one row per file is ordered; the per-file offsets hold one row per file of the
-    batch and are broadcast when the batch's file listing is within the broadcast limit.
+    Only one row per file is ordered; the per-file offsets are broadcast, as a batch takes a
+    limited number of files.
     """
     per_file = conformed.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    joined = conformed.join(maybe_broadcast(offsets, files_small), FILE_COL, "inner")
+    joined = conformed.join(F.broadcast(offsets), FILE_COL, "inner")
     keep = [c for c in conformed.columns if c not in LINEAGE_COLUMNS]
     return joined.select(
         (F.lit(first_id) + F.col("_offset") + F.col(ROW_COL)).cast("bigint").alias("trip_id"), *keep

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.sources.trips import FILE_COL, ROW_COL, SOURCE_COL
+from tripmart.sources.trips import FILE_COL, LINEAGE_COLUMNS, ROW_COL, SOURCE_COL, read_trip_source
+
+# Files that one micro-batch takes unless told otherwise, so that a backlog comes in pieces.
+MAX_FILES_PER_TRIGGER = 64
 
 
 def read_trip_stream(
@@ -16,14 +19,16 @@ def read_trip_stream(
 ) -> DataFrame:
     """Stream trip rows from files landing in folder, with each row's file and position.
 
-    The schema is taken from the files already present, as Structured Streaming requires a
-    fixed schema; files are picked up oldest first.
+    The schema is that of all files already present, whatever their layouts, as Structured
+    Streaming requires a fixed schema; files are picked up oldest first. folder may also be a
+    single file.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
+    schema = read_trip_source(spark, folder, glob_filter=file_glob).drop(*LINEAGE_COLUMNS).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(folder)
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    # The stream reader takes a plain path for a folder; a pattern may also match a single file.
+    path = folder.rstrip("/")
+    raw = reader.parquet(f"{path[:-1]}[{path[-1]}]")
     return raw.select(
         *[F.col(f"`{c}`") for c in raw.columns],
         F.lit(0).alias(SOURCE_COL),
