@@ -69,13 +69,10 @@ def is_weekend(ts: Column | str) -> Column:
 
 
 def time_period(hour: Column | str) -> Column:
-    """Time-of-day period of an hour; ranges are tested in order, the rest (and NULL) is Night."""
+    """Time-of-day period of an hour; every hour is in exactly one, and NULL is Night."""
     hour = _col(hour)
-    expr = None
-    for low, high, label in TIME_PERIODS:
-        cond = hour.between(low, high)
-        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
-    return expr.otherwise(TIME_PERIOD_OTHER)
+    labels = [F.when(hour.isin(hours), F.lit(label)) for label, hours in TIME_PERIODS.items()]
+    return F.coalesce(*labels, F.lit(TIME_PERIOD_OTHER))
 
 
 def trip_duration_minutes(pickup: Column | str, dropoff: Column | str) -> Column:

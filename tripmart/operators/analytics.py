@@ -122,22 +122,16 @@ def store_forward_daily_share(trips: DataFrame) -> DataFrame:
 def weekend_weekday_comparison(trips: DataFrame) -> DataFrame:
     """Average trips per day in each time-of-day period, weekends against weekdays.
 
-    days counts distinct trip dates per weekend flag over all periods; that side has at most
-    two rows (one per flag value), so it is broadcast.
+    days counts distinct trip dates per weekend flag over all periods. Trips are read once,
+    into counts per flag, period and date; the rest works on those.
     """
-    per_period = trips.groupBy("is_weekend", "time_period").agg(F.count(F.lit(1)).alias("total_trips"))
-    days = (
-        trips.select("is_weekend", "pickup_date")
-        .distinct()
-        .groupBy("is_weekend")
-        .agg(F.count(F.lit(1)).alias("days"))
-    )
-    return per_period.join(F.broadcast(days), "is_weekend", "inner").select(
-        "is_weekend",
-        "time_period",
-        "total_trips",
-        "days",
-        (F.col("total_trips") / F.col("days").cast("double")).alias("trips_per_day"),
+    daily = trips.groupBy("is_weekend", "time_period", "pickup_date").agg(F.count(F.lit(1)).alias("trips"))
+    days = F.size(F.collect_set("pickup_date").over(Window.partitionBy("is_weekend"))).cast("bigint")
+    return (
+        daily.withColumn("days", days)
+        .groupBy("is_weekend", "time_period", "days").agg(F.sum("trips").alias("total_trips"))
+        .select("is_weekend", "time_period", "total_trips", "days",
+                (F.col("total_trips") / F.col("days").cast("double")).alias("trips_per_day"))
     )
 
 

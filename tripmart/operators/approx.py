@@ -6,7 +6,7 @@ holding a large share of the trips still costs one small sketch per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Relative rank error of the quantile sketch is 1 / accuracy.
@@ -55,8 +55,8 @@ def top_pickup_zones(trips: DataFrame, min_share: float = 0.02) -> DataFrame:
 
     Zone ids form a bounded domain, so counting them exactly with per-task combining moves no
     more data than a frequency sketch would; the counts returned are exact, which is within
-    any approximation bound. The total is a scalar subquery, not a join.
+    any approximation bound. The total is taken over the counts.
     """
     counts = trips.groupBy("pickup_location_id").agg(F.count(F.lit(1)).alias("estimated_trips"))
-    total = trips.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("estimated_trips") >= F.lit(min_share) * total)
+    total = F.sum("estimated_trips").over(Window.partitionBy())
+    return counts.withColumn("_total", total).where(F.col("estimated_trips") >= min_share * F.col("_total")).drop("_total")

@@ -1,4 +1,4 @@
-"""Estimating a trip's total amount from distance, duration, time and codes.
+"""Estimating a trip's total amount from distance, duration, time, zones and codes.
 
 A linear model with Huber loss is fitted by Spark ML (L-BFGS, one distributed pass per
 iteration): keyed-in amounts that are off by orders of magnitude would pull a least-squares
@@ -12,17 +12,25 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CATEGORICAL = ["ratecode_code", "hour_code", "payment_type_label", "weekend_code"]
+CATEGORICAL = [
+    "ratecode_code", "hour_code", "payment_type_label", "weekend_code", "pickup_zone_code", "dropoff_zone_code"
+]
 NUMERIC = ["distance", "duration", "distance_x_duration", "card_distance", "card_duration"]
 
 
+def _flattened(value: Column, scale: float) -> Column:
+    """About the value itself well below the scale, and its logarithm far above: a meter left
+    running for days doesn't cost in proportion."""
+    return scale * F.log1p(value / scale)
+
+
 def model_frame(trips: DataFrame) -> DataFrame:
     """Features and label of cleaned trips with a known rounded total amount."""
-    d = F.col("trip_distance").cast("double")
-    m = F.col("trip_duration_minutes").cast("double")
+    d = _flattened(F.col("trip_distance").cast("double"), 50.0)
+    m = _flattened(F.col("trip_duration_minutes").cast("double"), 60.0)
     return trips.where(F.col("total_amount").isNotNull()).select(
         "trip_id",
         "pickup_datetime",
@@ -35,6 +43,8 @@ def model_frame(trips: DataFrame) -> DataFrame:
         F.coalesce(F.col("ratecode_id").cast("string"), F.lit("none")).alias("ratecode_code"),
         F.col("pickup_hour").cast("string").alias("hour_code"),
         F.col("is_weekend").cast("string").alias("weekend_code"),
+        F.col("pickup_location_id").cast("string").alias("pickup_zone_code"),
+        F.col("dropoff_location_id").cast("string").alias("dropoff_zone_code"),
         "payment_type_label",
         F.col("total_amount").cast("double").alias("label"),
     )

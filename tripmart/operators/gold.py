@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.aggregates import exact_sum, mean
@@ -46,19 +46,23 @@ def zone_dropoff_counts(trips: DataFrame) -> DataFrame:
 def zone_performance(trips: DataFrame) -> DataFrame:
     """Pickup statistics per zone with the zone's drop-off count beside them.
 
-    A zone without drop-offs gets NULL, not 0; drop-off-only zones are absent. Both sides
-    hold one row per zone id, so the join is between two lookup-sized relations.
+    A zone without drop-offs gets NULL, not 0; drop-off-only zones are absent. Trips are read
+    once: each counts for its pickup zone, with its amounts, and for its drop-off zone, and
+    both are combined per task before anything is shuffled.
     """
-    pickups = zone_pickup_stats(trips)
-    dropoffs = zone_dropoff_counts(trips)
-    return pickups.join(dropoffs, "location_id", "left").select(
-        "location_id",
-        "borough",
-        "zone",
-        "service_zone",
-        "total_pickup_trips",
-        "total_dropoff_trips",
-        "total_revenue",
-        "average_fare",
-        "average_tip",
-    )
+    amounts = ("total_amount", "fare_amount", "tip_amount")
+
+    def role(name: str, *, pickup: bool) -> Column:
+        zone = [F.col(f"{name}_{c}").alias(c) for c in ("location_id", "borough", "zone", "service_zone")]
+        own = [F.when(F.lit(pickup), F.col(c)).alias(c) for c in amounts]
+        return F.struct(*zone, *own, F.lit(pickup).alias("is_pickup"))
+
+    roles = trips.select(F.inline(F.array(role("pickup", pickup=True), role("dropoff", pickup=False))))
+    dropoffs = F.count_if(~F.col("is_pickup"))
+    return roles.groupBy("location_id", "borough", "zone", "service_zone").agg(
+        F.count_if("is_pickup").alias("total_pickup_trips"),
+        F.when(dropoffs > 0, dropoffs).alias("total_dropoff_trips"),
+        exact_sum("total_amount").alias("total_revenue"),
+        mean("fare_amount").alias("average_fare"),
+        mean("tip_amount").alias("average_tip"),
+    ).where("total_pickup_trips > 0")
