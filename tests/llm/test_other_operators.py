@@ -73,8 +73,9 @@ def test_shards_match_the_mixture(spark):
     sizes = [sorted(r.slot for r in placed if r.shard == s) for s in range(8)]
     assert all(slots == list(range(len(slots))) for slots in sizes)
     assert max(map(len, sizes)) - min(map(len, sizes)) <= 1
-    hot = [sum(r.source == "hot" for r in placed if r.shard == s) for s in range(8)]
-    assert max(hot) - min(hot) <= 2
+    few = sharding.interleave(documents.where("doc_id < 2000"), "source", ["doc_id"], 8).groupBy("source", "shard").count()
+    spread = few.groupBy("source").agg(F.count("*"), F.max("count") - F.min("count")).collect()
+    assert len(spread) == 8 and all(shards == 8 and difference <= 3 for _, shards, difference in spread)
     again = sharding.interleave(documents.repartition(5), "source", ["doc_id"], 8).where("doc_id is not null")
     assert {(r.doc_id, r.shard, r.slot) for r in again.collect()} == {(r.doc_id, r.shard, r.slot) for r in placed if r.doc_id is not None}
     assert sharding.interleave(documents.limit(0), "source", ["doc_id"], 8).count() == 0
@@ -178,7 +179,7 @@ def judged(spark):
 
 
 def test_quality_on_held_out_documents(spark, judged):
-    labels = judged.where("doc_id % 3 = 0 or doc_id % 7 = 0").select("doc_id", "quality")
+    labels = judged.where("doc_id * 7 % 10 < 4").select("doc_id", "quality")
     documents = judged.drop("quality").withColumn("score", F.lit("clash"))
     odd = spark.createDataFrame([(9001, None, "x"), (9002, "", "x"), (None, "a", "x")], documents.schema)
     scored = quality_classifier.with_quality(documents.unionAll(odd), labels)

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import map_column, saved
+from tripmart.llm.shared import filtered, saved
 
 WINDOW_WORDS = 13
 # Windows that one broadcast holds at most, about 200 bytes each.
@@ -160,5 +160,6 @@ def is_contaminated() -> F.Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """documents without the contaminated ones; those with slight overlap stay as they are."""
-    names = [c for c in documents.columns if c not in ("n_words", "spans", "items")]
-    return find_contamination(documents.select(*names), benchmark).where(~is_contaminated()).select(*names)
+    return filtered(
+        documents, ["n_words", "spans", "items"], lambda rows: find_contamination(rows, benchmark).where(~is_contaminated())
+    )

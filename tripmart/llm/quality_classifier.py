@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.shared import map_column
+from tripmart.llm.shared import filtered, map_column
 
 # Rows of each kind, trusted and unlabelled, that the model is fitted on at most.
 TRAINING_ROWS = 10_000
@@ -86,7 +86,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
     """A model from the documents labelled good (by all their labels) and those without a label.
 
     The prior is the good share of the labelled documents; labels of bad ones serve for nothing
-    else. Without any good or any unlabelled documents there is nothing to learn from: None.
+    else. Labelled documents should be a fair sample of all. Without any good or any unlabelled documents there is nothing to learn from: None.
     """
     known = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("_good"))
     prior = known.agg(F.avg(F.col("_good").cast("double"))).first()[0]
@@ -121,5 +121,4 @@ def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """documents without those that score below the accepted quality."""
-    names = [c for c in documents.columns if c != "score"]
-    return with_quality(documents.select(*names), labels).where(F.col("score") >= ACCEPTED).select(*names)
+    return filtered(documents, ["score"], lambda rows: with_quality(rows, labels).where(F.col("score") >= ACCEPTED))

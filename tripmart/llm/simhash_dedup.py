@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.components import smallest_reachable
-from tripmart.llm.shared import saved, whole_keys, map_column
+from tripmart.llm.shared import filtered, map_column, saved, whole_keys
 
 SEED = 42
 PIVOTS = np.random.default_rng(SEED).integers(0, 2**64, 16, dtype=np.uint64)
@@ -157,6 +157,10 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """documents with one row of each group of near duplicates: that with the smallest doc_id
     (null ids last)."""
+    return filtered(documents, ["fingerprint"], lambda rows: _one_of_each(rows, shingle_words, max_bits))
+
+
+def _one_of_each(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     prints = saved(with_fingerprints(documents, shingle_words), "simhash")
     groups = near_duplicate_groups(prints.select("doc_id", "fingerprint"), max_bits).select(
         F.col("fingerprint").alias("_print"), "group_fingerprint", "component_id"
@@ -168,5 +172,5 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits:
     kept = prints.join(
         keepers.select("_id", "_print"),
         F.col("fingerprint").eqNullSafe(F.col("_print")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi",
-    ).dropDuplicates(["doc_id", "fingerprint"])
-    return kept.select(*documents.columns) if "fingerprint" not in documents.columns else kept
+    )
+    return kept.dropDuplicates(["doc_id", "fingerprint"])
