@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm import decontamination, line_dedup, packing, quality_classifier, simhash_dedup
-from tripmart.llm.shared import read_table, saved
+from tripmart.llm.shared import filtered, read_table, saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the lines that many documents repeat, and counts characters anew."""
-    kept = line_dedup.drop_repeated_lines(docs).select(*docs.columns)
+    kept = filtered(docs, ["n_lines", "n_dropped"], line_dedup.drop_repeated_lines)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
