@@ -99,3 +99,21 @@ def test_trip_reversals(spark):
     assert (r["pickup_date"], r["reversal_rows"], r["matched_reversals"], r["reversed_amount"]) == (
         dt.date(2026, 1, 5), 2, 1, Decimal("14.00")
     )
+
+
+def test_repeated_trip_records(spark):
+    from tripmart.operators import quality as qa
+
+    t, nan = dt.datetime(2026, 1, 5, 8, 0), float("nan")
+    # made-up records for the test: two and three copies, then a value that changes its column
+    # next to a NULL, a sign, and NULL in place of NaN
+    rows = [
+        (1, t, 1, None, 5.0, "N"), (2, t, 1, None, 5.0, "N"),
+        (3, t, None, 2, nan, None), (4, t, None, 2, nan, None), (5, t, None, 2, nan, None),
+        (6, t, None, 1, 5.0, "N"), (7, t, 1, None, -5.0, "N"), (8, t, None, 2, None, None),
+    ]
+    raw = spark.createDataFrame(
+        rows, "trip_id long, tpep_pickup_datetime timestamp_ntz, VendorID long, RatecodeID long, total_amount double, flag string"
+    )
+    got = {r["first_trip_id"]: (r["copies"], str(r["total_amount"])) for r in qa.repeated_trip_records(raw).collect()}
+    assert got == {1: (2, "5.0"), 3: (3, "nan")}

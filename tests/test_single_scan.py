@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.edge_fixture import write_fixture
-from tripmart.operators import analytics, approx, gold
+from tripmart import jobs
+from tripmart.operators import analytics, approx, gold, quality
 from tripmart.plans import layers
 from tripmart.plans.layers import Lakehouse
 
@@ -31,6 +32,14 @@ def test_trips_are_scanned_once(lake, report):
     assert plan.count("FileScan") == 1
 
 
+def test_issues_are_numbered_from_one_scan(lake):
+    issues = quality.quality_issues(lake.bronze_trips())
+    ids = [row["issue_id"] for row in issues.collect()]
+    assert sorted(ids) == list(range(1, len(ids) + 1)) and ids
+    final = issues._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 1
+
+
 def test_silver_files_follow_dates_not_tasks(lake):
     location = lake.store.current_locations()[layers.SILVER_TRIPS]
     files = [f for _, _, names in os.walk(location) for f in names if f.endswith(".parquet")]
@@ -41,3 +50,11 @@ def test_another_session_finds_gold_by_name(spark, lake):
     other = spark.newSession()
     layers.publish_gold(Lakehouse(other, lake.root))
     assert other.table("gold_daily_trip_summary").agg(F.sum("total_trips")).first()[0] == 13
+
+
+def test_jobs_go_on_with_the_store_they_are_given(spark, sf0001, tmp_path):
+    def rows(job, store):
+        return job(spark, sf0001, f"{tmp_path}/{store}").count()
+
+    for job in (jobs.bronze_load, jobs.stream_bronze_ingest, jobs.stream_daily_summary):
+        assert rows(job, job.__name__) == rows(job, job.__name__) > 0

@@ -3,7 +3,9 @@ result DataFrame of one report or layer.
 
 The folder holds Parquet tables named taxi_trips, taxi_trips_legacy, taxi_zones,
 taxi_zones_next and pipeline_runs. Jobs that write (layer loads, refreshes, streams) store
-their tables under the cluster's shared checkpoint folder (spark.checkpoint.dir).
+their tables in the folder given as store: a second load there replaces the first, and a
+stream continues where it stopped. Without one they start afresh in a new folder under the
+cluster's shared checkpoint folder (spark.checkpoint.dir).
 """
 
 from __future__ import annotations
@@ -397,18 +399,18 @@ def audit_daily_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
-# ---- layer loads and refreshes (write to a fresh folder under the shared root) ---------
+# ---- layer loads and refreshes ---------------------------------------------------------
 
 
-def _lakehouse(spark: SparkSession, purpose: str) -> Lakehouse:
-    return Lakehouse(spark, new_run_folder(spark, purpose))
+def _lakehouse(spark: SparkSession, purpose: str, store: str | None = None) -> Lakehouse:
+    return Lakehouse(spark, store or new_run_folder(spark, purpose))
 
 
-def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_load(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Load both trip files (older layout first) and the zones into bronze, audited;
     returns the bronze trip table as stored."""
     tables = SourceTables(spark, source_dir)
-    lake = _lakehouse(spark, "bronze")
+    lake = _lakehouse(spark, "bronze", store)
     lake.audit.record(
         layers.STEP_BRONZE,
         lambda: layers.load_bronze(lake, [tables.path(LEGACY_TRIPS), tables.path(TRIPS)], tables.path(ZONES)),
@@ -416,27 +418,27 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return lake.bronze_trips()
 
 
-def bronze_zones_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def bronze_zones_load(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Load the zone lookup alone into the bronze zone table; returns the stored table."""
     tables = SourceTables(spark, source_dir)
-    lake = _lakehouse(spark, "zones")
+    lake = _lakehouse(spark, "zones", store)
     location = layers.load_bronze_zones(lake, tables.path(ZONES))
     lake.store.publish({layers.BRONZE_ZONES: location})
     return lake.bronze_zones()
 
 
-def silver_transform(spark: SparkSession, source_dir: str) -> DataFrame:
+def silver_transform(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Build bronze and silver from the current trip file; returns the stored silver fact."""
     tables = SourceTables(spark, source_dir)
-    lake = _lakehouse(spark, "silver")
+    lake = _lakehouse(spark, "silver", store)
     layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
     return lake.silver_trips()
 
 
-def gold_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+def gold_mart(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Refresh all layers and publish gold; returns the published daily summary by name."""
     tables = SourceTables(spark, source_dir)
-    lake = _lakehouse(spark, "gold")
+    lake = _lakehouse(spark, "gold", store)
     layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
     return spark.table("gold_daily_trip_summary")
 
@@ -501,55 +503,57 @@ def _stream_source(spark: SparkSession, source_dir: str) -> tuple[str, str]:
     return SourceTables(spark, source_dir).path(TRIPS), "*.parquet"
 
 
-def stream_bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Ingest the trip file as a stream into bronze, numbering rows in arrival order."""
     folder, glob = _stream_source(spark, source_dir)
-    sink = streams.ingest_bronze(spark, folder, glob, new_run_folder(spark, "stream-bronze"))
+    sink = streams.ingest_bronze(spark, folder, glob, store or new_run_folder(spark, "stream-bronze"))
     return streams.read_ingested_bronze(sink)
 
 
-def stream_quality_issues(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_quality_issues(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Capture duration and distance rule breaks as trip rows stream in."""
     folder, glob = _stream_source(spark, source_dir)
-    sink = streams.capture_quality_issues(spark, folder, glob, new_run_folder(spark, "stream-issues"))
+    sink = streams.capture_quality_issues(spark, folder, glob, store or new_run_folder(spark, "stream-issues"))
     return streams.read_quality_issues(sink)
 
 
-def stream_late_row_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_row_report(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Rows arriving more than an hour behind the newest earlier pickup, per pickup date."""
     folder, glob = _stream_source(spark, source_dir)
-    sink = streams.track_late_rows(spark, folder, glob, new_run_folder(spark, "stream-late"))
+    sink = streams.track_late_rows(spark, folder, glob, store or new_run_folder(spark, "stream-late"))
     return streams.read_late_rows(sink)
 
 
-def _stream_aggregate(spark: SparkSession, source_dir: str, build, purpose: str, columns: list[str]) -> DataFrame:
+def _stream_aggregate(
+    spark: SparkSession, source_dir: str, store: str | None, build, purpose: str, columns: list[str]
+) -> DataFrame:
     folder, glob = _stream_source(spark, source_dir)
     zones = SourceTables(spark, source_dir).silver_zones()
     cleaned = streams.cleaned_trip_stream(spark, folder, glob, zones)
-    sink = streams.run_aggregate(spark, build(cleaned), new_run_folder(spark, purpose))
+    sink = streams.run_aggregate(spark, build(cleaned), store or new_run_folder(spark, purpose))
     return sink.read(columns)
 
 
-def stream_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_summary(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """The daily trip summary kept current while trips stream in; late rows still count."""
     return _stream_aggregate(
-        spark, source_dir, streams.daily_summary_aggregate, "stream-daily",
+        spark, source_dir, store, streams.daily_summary_aggregate, "stream-daily",
         ["pickup_date", "total_trips", "total_revenue", "average_fare", "average_distance",
          "average_duration", "average_passenger"],
     )
 
 
-def stream_zone_pickup_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_zone_pickup_counts(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Running cleaned pickups and revenue per pickup zone id."""
     return _stream_aggregate(
-        spark, source_dir, streams.zone_pickup_aggregate, "stream-zones",
+        spark, source_dir, store, streams.zone_pickup_aggregate, "stream-zones",
         ["location_id", "total_pickup_trips", "total_revenue"],
     )
 
 
-def stream_hourly_trip_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_trip_windows(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Cleaned trips and revenue per one-hour pickup window, late rows included."""
     return _stream_aggregate(
-        spark, source_dir, streams.hourly_window_aggregate, "stream-hourly",
+        spark, source_dir, store, streams.hourly_window_aggregate, "stream-hourly",
         ["window_start", "window_end", "total_trips", "total_revenue"],
     )

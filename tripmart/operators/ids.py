@@ -27,12 +27,22 @@ def number_by_group_then_key(
     window over at most bucket_size keys, and buckets are shifted by the row counts of all
     earlier buckets. The bucket count table is tiny next to the data, and Spark's adaptive
     execution broadcasts it when its measured size allows.
+
+    Rows are dealt out by bucket once; counting and numbering both read that exchange, so df
+    is computed once. Spark shares an exchange only between readers of the same columns,
+    which is why the count looks at the key. Only the group and key columns are kept.
     """
-    position = F.array_position(F.array(*[F.lit(g) for g in group_order]), F.col(group_col))
-    tagged = df.withColumn("_grp", position).withColumn(
-        "_bkt", F.floor(F.col(key_col) / F.lit(bucket_size)).cast("bigint")
+    order = F.array(*[F.lit(g) for g in group_order])
+    tagged = (
+        df.select(
+            F.array_position(order, F.col(group_col)).cast("int").alias("_grp"),
+            F.floor(F.col(key_col) / F.lit(bucket_size)).cast("bigint").alias("_bkt"),
+            key_col,
+        )
+        .where(F.col("_grp").isNotNull() & F.col("_bkt").isNotNull())
+        .repartition("_grp", "_bkt")
     )
-    counts = tagged.groupBy("_grp", "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    counts = tagged.groupBy("_grp", "_bkt").agg(F.count_if(F.col(key_col) >= 0).alias("_n"))
     before = Window.orderBy("_grp", "_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(
         "_grp", "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
@@ -41,4 +51,4 @@ def number_by_group_then_key(
     numbered = tagged.join(offsets, ["_grp", "_bkt"], "inner").withColumn(
         id_col, (F.col("_offset") + F.row_number().over(within)).cast("bigint")
     )
-    return numbered.drop("_grp", "_bkt", "_offset")
+    return numbered.select(F.get(order, F.col("_grp") - 1).alias(group_col), key_col, id_col)

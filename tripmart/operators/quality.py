@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,19 +136,30 @@ def unknown_zone_ids(bronze: DataFrame, zones: DataFrame, lookup_small: bool | N
     )
 
 
+def row_digest(columns: Sequence[Column]) -> Column:
+    """128 bits that stand for a row's values in these columns.
+
+    Equal rows (NULL equal to NULL, NaN to NaN) have equal digests; two different rows share
+    one with a probability of about 2^-128. Hashes pass over NULLs, so each value is followed
+    by whether it is one, which tells (NULL, 1) from (1, NULL).
+    """
+    marked = [part for c in columns for part in (c, c.isNull())]
+    return F.struct(*[F.xxhash64(F.lit(seed), *marked).alias(f"h{seed}") for seed in (1, 2)])
+
+
 def repeated_trip_records(raw_with_ids: DataFrame, id_col: str = "trip_id") -> DataFrame:
     """Sets of trip records identical in every source column (NULL equals NULL, NaN equals NaN).
 
-    Grouping by every column combines counts per task first, so a set of copies holding a
-    large share of all rows still costs one partial row per task.
+    Records are grouped by a digest of their values, so only digests, ids and the two reported
+    values move. Copies are counted per task first, so a set of copies holding a large share
+    of all rows still costs one partial row per task.
     """
-    value_cols = [c for c in raw_with_ids.columns if c != id_col]
-    groups = raw_with_ids.groupBy(*[F.col(f"`{c}`") for c in value_cols]).agg(
-        F.min(id_col).alias("first_trip_id"), F.count(F.lit(1)).alias("copies")
-    )
-    return groups.where(F.col("copies") >= 2).select(
-        "first_trip_id", "copies", "tpep_pickup_datetime", "total_amount"
+    values = [F.col(f"`{c}`") for c in raw_with_ids.columns if c != id_col]
+    shared = ["tpep_pickup_datetime", "total_amount"]
+    groups = raw_with_ids.select(id_col, *shared, row_digest(values).alias("_row")).groupBy("_row.h1", "_row.h2").agg(
+        F.min(id_col).alias("first_trip_id"), F.count(F.lit(1)).alias("copies"), *[F.min(c).alias(c) for c in shared]
     )
+    return groups.where(F.col("copies") >= 2).select("first_trip_id", "copies", *shared)
 
 
 def check_constraints(raw_zones: DataFrame, audit: DataFrame) -> DataFrame:
@@ -205,7 +217,7 @@ def trip_reversals(bronze: DataFrame) -> DataFrame:
     and no negative amount. They match when every other column is equal (NULL equal to NULL)
     and every amount has the same magnitude. Matching counts originals and reversals per
     key and pairs them one to one (the smaller count), so no pairs are ever formed and a key
-    holding many copies costs one partial row per task.
+    holding many copies costs one partial row per task. Keys move as digests.
     """
     money = list(MONEY_COLUMNS)
     other = [c for c in bronze.columns if c not in money and c != "trip_id"]
@@ -216,17 +228,21 @@ def trip_reversals(bronze: DataFrame) -> DataFrame:
         non_negative = non_negative & F.coalesce(F.col(c) >= 0, F.lit(True))
     reversal = F.coalesce(F.col("total_amount") < 0, F.lit(False)) & non_positive
     original = F.coalesce(F.col("total_amount") > 0, F.lit(False)) & non_negative
+    key = row_digest([*[F.col(c) for c in other], *[F.abs(c) for c in money]])
     keyed = bronze.where(reversal | original).select(
-        *other, *[F.abs(c).alias(c) for c in money], reversal.alias("_reversal")
+        key.alias("_key"), reversal.alias("_reversal"), F.abs("total_amount").alias("total_amount"),
+        F.col("pickup_datetime").cast("date").alias("pickup_date"),
     )
-    per_key = keyed.groupBy(*other, *money).agg(
+    per_key = keyed.groupBy("_key.h1", "_key.h2").agg(
         F.count_if(F.col("_reversal")).alias("_reversals"),
         F.count_if(~F.col("_reversal")).alias("_originals"),
+        F.min("pickup_date").alias("pickup_date"),
+        F.min("total_amount").alias("total_amount"),
     )
     matched = F.least("_reversals", "_originals")
     return (
         per_key.where(F.col("_reversals") > 0)
-        .groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"))
+        .groupBy("pickup_date")
         .agg(
             F.sum("_reversals").cast("bigint").alias("reversal_rows"),
             F.sum(matched).cast("bigint").alias("matched_reversals"),

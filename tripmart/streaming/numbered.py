@@ -2,7 +2,7 @@
 
 Each micro-batch continues the numbering where the earlier batches stopped: the batch log
 records, per committed batch, its first id, row count and newest pickup. A batch's output
-goes to a new folder and becomes visible only when its log row is appended; a batch that is
+goes to a new partition of one table and becomes visible only when its log row is appended; a batch that is
 replayed after a restart finds its log row and is skipped, so no row is lost, repeated or
 renumbered, and nothing already written is ever deleted.
 """
@@ -26,7 +26,7 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("first_id", T.LongType(), False),
         T.StructField("rows", T.LongType(), False),
         T.StructField("max_pickup", T.TimestampNTZType(), True),
-        T.StructField("location", T.StringType(), False),
+        T.StructField("attempt", T.StringType(), False),
     ]
 )
 
@@ -42,6 +42,7 @@ class NumberedBatchSink:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_batches"
+        self.data_path = f"{self.root}/data"
         self.transform = transform
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
@@ -63,9 +64,10 @@ class NumberedBatchSink:
             bronze = number_batch(conform_trips(batch), seen["next_id"])
             carried = F.lit(seen["max_pickup"]).cast("timestamp_ntz")
             stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.max("pickup_datetime").alias("mx")).first()
-            location = f"{self.root}/batch-{batch_id:08d}-{uuid.uuid4().hex[:8]}"
+            attempt = f"a{uuid.uuid4().hex}"
+            location = f"{self.data_path}/batch_id={batch_id}/attempt={attempt}"
             self.transform(bronze, carried).write.mode("errorifexists").parquet(location)
-            entry = [(batch_id, seen["next_id"], stats["rows"], stats["mx"], location)]
+            entry = [(batch_id, seen["next_id"], stats["rows"], stats["mx"], attempt)]
             self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         finally:
             batch.unpersist()
@@ -78,16 +80,14 @@ class NumberedBatchSink:
             for layout in read_layouts(self.spark.read.parquet(*files)):
                 conform_trips(layout)
 
-    def locations(self) -> list[str]:
-        """Folders of committed batches, one per batch id (bounded by the number of batches)."""
-        rows = self.log().groupBy("batch_id").agg(F.min("location").alias("location")).collect()
-        return [r["location"] for r in sorted(rows, key=lambda r: r["batch_id"])]
-
     def read(self, schema: T.StructType) -> DataFrame:
-        paths = self.locations()
-        if not paths:
+        """Rows of all committed batches; what an attempt left that never committed is skipped."""
+        committed = self.log().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+        if committed.isEmpty():
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        partitioned = T.StructType([*schema, *[f for f in _LOG_SCHEMA if f.name in ("batch_id", "attempt")]])
+        rows = self.spark.read.schema(partitioned).parquet(self.data_path)
+        return rows.join(committed, ["batch_id", "attempt"], "left_semi").select(*schema.names)
 
 
 def number_batch(conformed: DataFrame, first_id: int) -> DataFrame:
