@@ -21,7 +21,7 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the lines that many documents repeat, and counts characters anew."""
-    kept = filtered(docs, ["n_lines", "n_dropped"], line_dedup.drop_repeated_lines)
+    kept = filtered(docs, line_dedup.drop_repeated_lines)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 

@@ -27,3 +27,17 @@ def test_stages_hand_on_documents(spark, data_root):
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
         assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
         assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+
+
+def test_clashing_columns_come_through_every_filter(spark, sf0001):
+    # Names that the operators use themselves, as extra columns of the documents.
+    taken = ["fingerprint", "_id", "_print", "component_id", "score", "measures", "n_words", "spans", "items", "_encoded",
+             "n_lines", "n_dropped", "_of", "_dropped", "shard", "length", "start"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs = docs.select("*", *[F.concat_ws("/", F.lit(name), "doc_id").alias(name) for name in taken])
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns, name
+        wrong = [F.col(c) != F.concat_ws("/", F.lit(c), "doc_id") for c in taken]
+        assert kept.count() and kept.where(F.greatest(*wrong)).count() == 0, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, sf0001).count() >= docs.count()

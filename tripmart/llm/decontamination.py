@@ -160,6 +160,4 @@ def is_contaminated() -> F.Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """documents without the contaminated ones; those with slight overlap stay as they are."""
-    return filtered(
-        documents, ["n_words", "spans", "items"], lambda rows: find_contamination(rows, benchmark).where(~is_contaminated())
-    )
+    return filtered(documents, lambda rows: find_contamination(rows, benchmark).where(~is_contaminated()))

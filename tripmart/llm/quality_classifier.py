@@ -121,4 +121,4 @@ def with_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 def drop_low_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """documents without those that score below the accepted quality."""
-    return filtered(documents, ["score"], lambda rows: with_quality(rows, labels).where(F.col("score") >= ACCEPTED))
+    return filtered(documents, lambda rows: with_quality(rows, labels).where(F.col("score") >= ACCEPTED))

@@ -32,14 +32,14 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def filtered(documents: DataFrame, taken: list[str], keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def filtered(documents: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of documents that keep returns, with the columns of documents as they were.
 
-    taken are the names that keep gives to columns of its own; input columns of these names
-    are set aside meanwhile.
+    Columns besides doc_id and text go by a number meanwhile, so that no name clashes with
+    one that keep uses.
     """
-    aside = documents.withColumnsRenamed({c: f"_own_{c}" for c in taken if c in documents.columns})
-    return keep(aside).select(*aside.columns).toDF(*documents.columns)
+    names = [c if c in ("doc_id", "text") else f"_other_{i}" for i, c in enumerate(documents.columns)]
+    return keep(documents.toDF(*names)).select(*names).toDF(*documents.columns)
 
 
 def map_column(df: DataFrame, column: str, kind: str, compute: Callable[[Iterator[bytes]], list]) -> DataFrame:

@@ -157,7 +157,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """documents with one row of each group of near duplicates: that with the smallest doc_id
     (null ids last)."""
-    return filtered(documents, ["fingerprint"], lambda rows: _one_of_each(rows, shingle_words, max_bits))
+    return filtered(documents, lambda rows: _one_of_each(rows, shingle_words, max_bits))
 
 
 def _one_of_each(documents: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
