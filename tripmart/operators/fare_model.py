@@ -20,6 +20,9 @@ CATEGORICAL = [
 ]
 NUMERIC = ["distance", "duration", "distance_x_duration", "card_distance", "card_duration"]
 
+# Distances that would take a higher speed are meter errors and count as far as this allows.
+FASTEST_MILES_A_MINUTE = 2.0
+
 
 def _flattened(value: Column, scale: float) -> Column:
     """About the value itself well below the scale, and its logarithm far above: a meter left
@@ -29,8 +32,9 @@ def _flattened(value: Column, scale: float) -> Column:
 
 def model_frame(trips: DataFrame) -> DataFrame:
     """Features and label of cleaned trips with a known rounded total amount."""
-    d = _flattened(F.col("trip_distance").cast("double"), 50.0)
-    m = _flattened(F.col("trip_duration_minutes").cast("double"), 60.0)
+    minutes = F.col("trip_duration_minutes").cast("double")
+    reachable = F.least(F.col("trip_distance").cast("double"), minutes * FASTEST_MILES_A_MINUTE)
+    d, m = _flattened(reachable, 50.0), _flattened(minutes, 60.0)
     return trips.where(F.col("total_amount").isNotNull()).select(
         "trip_id",
         "pickup_datetime",
