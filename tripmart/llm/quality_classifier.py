@@ -86,7 +86,8 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
     """A model from the documents labelled good (by all their labels) and those without a label.
 
     The prior is the good share of the labelled documents; labels of bad ones serve for nothing
-    else. Labelled documents should be a fair sample of all. Without any good or any unlabelled documents there is nothing to learn from: None.
+    else. Labelled documents should be a fair sample of all. Without any good or any unlabelled
+    documents there is nothing to learn from: None.
     """
     known = labels.where(F.col("quality").isNotNull() & ~is_held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.min("quality").alias("_good"))
     prior = known.agg(F.avg(F.col("_good").cast("double"))).first()[0]
