@@ -160,6 +160,27 @@ def test_search_matches_brute_force(spark, monkeypatch):
     ]
 
 
+def test_search_finds_all_when_a_pivot_spans_files_read_out_of_order(spark, monkeypatch):
+    """Spark reads several small files as one partition, the largest first, not in index order."""
+    vectors = np.random.default_rng(2).integers(-99, 99, (3000, 4)) * np.arange(1, 3001)[:, None] // 3000
+    frame = spark.createDataFrame([(i, [x / 256 for x in v]) for i, v in enumerate(vectors.tolist())], "vec_id long, embedding array<float>")
+    want = []
+    for i in range(0, 3000, 50):
+        scores = vectors @ vectors[i]
+        order = [j for j in np.lexsort((np.arange(3000), -scores)) if j != i][:5]
+        want += [(i, rank, int(j), int(scores[j])) for rank, j in enumerate(order, 1)]
+    monkeypatch.setattr(vector_search, "PIVOTS", 1)
+    monkeypatch.setattr(vector_search, "ANNULUS_ROWS", 50)
+    one_partition = {"adaptive.coalescePartitions.enabled": "false", "files.openCostInBytes": "0", "files.minPartitionNum": "1"}
+    for name, value in one_partition.items():
+        spark.conf.set(f"spark.sql.{name}", value)
+    try:
+        assert sorted(map(tuple, vector_search.top_scores(frame).collect())) == want
+    finally:
+        for name in one_partition:
+            spark.conf.unset(f"spark.sql.{name}")
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """Invented prose, labelled good, and junk of two kinds, labelled bad; most have no label."""

@@ -118,6 +118,8 @@ def _search(index: DataFrame, pivots: Pivots, queries: list, k: int) -> DataFram
         if len(pivots.ids) > k:
             best.least = np.sort(first, 1)[:, -k]
         for batch in batches:
+            # A batch can span several files, which are read in any order.
+            batch = batch.sort_by([("pivot", "ascending"), ("distance", "ascending")])
             pivot, distance = batch.column("pivot").to_numpy(), batch.column("distance").to_numpy()
             vec_id, rows = batch.column("vec_id").to_numpy(), _matrix(batch.column("vector").to_pylist(), pivots.width)
             starts = np.flatnonzero(np.r_[True, pivot[1:] != pivot[:-1]]) if len(pivot) else []
