@@ -122,6 +122,27 @@ def test_repeated_lines_match_brute_force(spark, texts, batches):
     assert sum(n for *_, n in want) > 10
 
 
+def test_each_batch_of_lines_is_looked_up_in_the_runs(spark):
+    runs = line_dedup.LineRuns(runs_a_level=3)
+    for batch in ([(b"a", 7), (b"a", 3), (b"b", None)], [(b"a", 5), (b"b", 2), (b"c", 1)]):
+        runs.add(spark.createDataFrame(batch, "line binary, doc_id long"))
+    newest = [(bytes(r.line), r.documents, r.last_id) for r in runs.levels[0][-1].collect()]
+    assert sorted(newest) == [(b"a", 3, 7), (b"b", 2, 2), (b"c", 1, 1)]
+
+
+def test_later_documents_are_checked_against_stored_lines(spark, tmp_path):
+    line, other = "This line stands in earlier and in later documents.", "This line stands in later documents only, and in few."
+    runs = line_dedup.LineRuns()
+    first = line_dedup.drop_repeated_lines(frame(spark, [(i, line) for i in (1, 2, 3, 50)]), runs=runs)
+    assert {r.n_dropped for r in first.collect()} == {0}
+    runs.known().write.parquet(f"{tmp_path}/lines")
+    stored = line_dedup.LineRuns(stored=spark.read.parquet(f"{tmp_path}/lines"))
+    for known in (runs, stored):
+        later = line_dedup.drop_repeated_lines(frame(spark, [(4, f"{line}\n{other}"), (60, line), (5, other)]), runs=known)
+        assert sorted((r.doc_id, r.text) for r in later.collect()) == [(4, other), (5, other), (60, line)]
+        assert {(r.documents, r.last_id) for r in known.known().collect()} == {(6, 60), (2, 5)}
+
+
 def test_contamination_matches_brute_force(spark, texts, monkeypatch):
     items = [(1, " ".join(texts[0][1].split()[4:30])), (2, "Two words"), (3, None), (4, ""), (None, "9ra, Lone! xxx"), (5, "Two words")]
     documents = [*texts, (500, "it has two WORDS, yes"), (501, "9RA lone XXX " + "and " * 80)]

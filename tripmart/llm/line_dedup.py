@@ -1,10 +1,13 @@
 """Removing lines that many documents repeat, with levelled sorted runs of line hashes.
 
 What is known about lines is kept in runs: tables sorted by line hash, with the number of
-documents that hold the line and the largest doc_id among them. A new batch adds a small run
-of its own; when a level has collected a few runs, they are merged into one run of the next
-level, so a line is rewritten only as often as there are levels. Batches are then joined with
-the runs to find which of their lines to drop.
+documents that hold the line and the largest doc_id among them. A new batch is merge-joined
+with the runs and adds a small run of its own: lines that no run has start new entries, known
+ones get new totals. When a level has collected a few runs, they are merged into one run of
+the next level, so a line is rewritten only as often as there are levels.
+
+Any later batch can bring the document that makes a line a repeated one, or the one that keeps
+it. Which lines to drop is therefore looked up after the last batch.
 """
 
 from __future__ import annotations
@@ -36,15 +39,24 @@ def line_key(line: bytes) -> bytes | None:
 
 
 class LineRuns:
-    """Runs of (line, documents, last_id), by level."""
+    """Runs of (line, documents, last_id), by level. A line's newest entry holds its totals,
+    which never fall. stored is what `known` returned for earlier documents."""
 
-    def __init__(self, runs_a_level: int = RUNS_A_LEVEL) -> None:
+    def __init__(self, runs_a_level: int = RUNS_A_LEVEL, stored: DataFrame | None = None) -> None:
         self.runs_a_level = runs_a_level
+        self.stored = [] if stored is None else [stored]
         self.levels: list[list[DataFrame]] = []
 
     def add(self, lines: DataFrame) -> None:
-        """A batch of (line, doc_id), each pair once, as a run of its own."""
-        self._keep(0, lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id")))
+        """A batch of (line, doc_id), once per document row, as a run of its own: new entries for
+        lines that no run has, new totals for the others."""
+        batch = lines.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc_id").alias("last_id"))
+        if self.stored or self.levels:
+            known = self.known().toDF("line", "_documents", "_last_id").hint("merge")
+            documents = F.col("documents") + F.coalesce("_documents", F.lit(0))
+            last_id = F.greatest("last_id", "_last_id")
+            batch = batch.join(known, "line", "left").select("line", documents.alias("documents"), last_id.alias("last_id"))
+        self._keep(0, batch)
 
     def _keep(self, level: int, run: DataFrame) -> None:
         if level == len(self.levels):
@@ -60,11 +72,11 @@ class LineRuns:
         merged = runs[0]
         for run in runs[1:]:
             merged = merged.unionAll(run)
-        return merged.groupBy("line").agg(F.sum("documents").alias("documents"), F.max("last_id").alias("last_id"))
+        return merged.groupBy("line").agg(F.max("documents").alias("documents"), F.max("last_id").alias("last_id"))
 
     def known(self) -> DataFrame:
         """Every line once, over all runs."""
-        return self._merged([run for runs in self.levels for run in runs])
+        return self._merged([*self.stored, *(run for runs in self.levels for run in runs)])
 
 
 def document_lines(documents: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def document_lines(documents: DataFrame) -> DataFrame:
     return encoded.mapInArrow(split, "line binary, doc_id long")
 
 
-def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES, runs: LineRuns | None = None) -> DataFrame:
     """documents with text rid of repeated lines, and n_lines (before) and n_dropped.
 
     A line of at least 40 characters that at least 5 document rows hold stays only in the one
@@ -91,9 +103,12 @@ def drop_repeated_lines(documents: DataFrame, batches: int = BATCHES) -> DataFra
     space. Rows without a doc_id keep such a line only if no row with one has it. A null or
     empty text is one empty line, and stays as it is. Input columns named n_lines or
     n_dropped are replaced. The number of batches changes the runs, not the result.
+
+    With runs, the documents that they have seen count too, and these are added to them; what
+    was returned for earlier documents stays as it was.
     """
     lines = saved(document_lines(documents), "document-lines")
-    runs = LineRuns()
+    runs = runs or LineRuns()
     for batch in range(batches):
         runs.add(lines.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     repeated = runs.known().where(F.col("documents") >= FEWEST_DOCUMENTS).where("last_id is not null")
