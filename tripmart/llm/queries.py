@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tripmart.llm import (
     decontamination,
+    exact_dedup,
     line_dedup,
     packing,
     quality_classifier,
     sharding,
     simhash_dedup,
+    source_divergence,
     substring_dedup,
     vector_search,
     warc_archive,
@@ -97,3 +99,14 @@ def unrepeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document are boilerplate that others repeat, and a digest of the rest."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256("text").alias("kept_sha256"))
+
+
+def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents have the same text but for white space, and which of them stays."""
+    return exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of other sources in its language, and
+    which words set it apart."""
+    return source_divergence.source_divergence(read_table(spark, folder, "documents"))
