@@ -36,8 +36,8 @@ def benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Packs the tokens of what is left into training sequences."""
-    return packing.packed_documents(docs, packing.default_ranks_path())
+    """Packs what is left into training sequences; the result holds all token ids."""
+    return packing.packed_documents(docs, packing.default_vocabulary())
 
 
 STAGES = [

@@ -23,7 +23,7 @@ def test_pieces_hold_every_token_once_and_fill_sequences(spark):
     texts = [" ".join(rng.choices(["token", "Éa", "42", "end."], k=rng.randrange(1, 2500))) for _ in range(150)]
     rows = [*enumerate([*texts, None, "", "a <|endoftext|> b", " \n\n  x"]), (None, "no id"), (3, texts[3])]
     documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("offset", F.lit("clash"))
-    pieces = packing.pack(packing.token_pieces(documents, packing.default_ranks_path()), ["doc_id", "start"]).collect()
+    pieces = packing.pack(packing.token_pieces(documents, packing.default_vocabulary()), ["doc_id", "start"]).collect()
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     want = sorted(
@@ -49,9 +49,19 @@ def test_pieces_hold_every_token_once_and_fill_sequences(spark):
     assert tokens > 0.97 * packing.SEQUENCE_TOKENS * len(sequences)
 
 
+def test_very_long_white_space_is_packed(spark):
+    texts = ["a" + " " * 2_000_000 + "b", "x" + "\n" * 1_000_000]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.packed_documents(documents, packing.default_vocabulary()).collect()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for i, text in enumerate(texts):
+        ids = b"".join(bytes(p.ids) for p in sorted(pieces, key=lambda p: p.start) if p.doc_id == i)
+        assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+
+
 def test_packing_nothing(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
-    assert packing.packed_documents(empty, packing.default_ranks_path()).count() == 0
+    assert packing.packed_documents(empty, packing.default_vocabulary()).count() == 0
 
 
 def test_plans_place_every_piece_once():

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tripmart.llm import decontamination, simhash_dedup
+from tripmart.llm import decontamination, packing, simhash_dedup
 
 
 def test_stages_hand_on_documents(spark, data_root):
@@ -27,6 +29,12 @@ def test_stages_hand_on_documents(spark, data_root):
         packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
         assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
         assert packed.agg(F.max(F.col("offset") + F.col("length"))).first()[0] <= 2048
+        texts = {r.doc_id: r.text for r in docs.select("doc_id", "text").collect()}
+        ids: dict[int, bytes] = {}
+        for piece in packed.orderBy("start").collect():
+            ids[piece.doc_id] = ids.get(piece.doc_id, b"") + bytes(piece.ids)
+        tokenizer = Tokenizer.from_file(f"{packing.default_vocabulary()}.json")
+        assert all(tokenizer.decode(np.frombuffer(i, "<u4")[:-1].tolist()) == (texts[d] or "") for d, i in ids.items())
 
 
 def test_clashing_columns_come_through_every_filter(spark, sf0001):

@@ -21,6 +21,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tripmart.llm.shared import ranked_within, saved
 
@@ -36,13 +37,29 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 
 @cache
-def encoder(ranks_path: str) -> tiktoken.Encoding:
-    """A byte-level BPE vocabulary from a file of ranks; <|endoftext|> is the id after the last."""
-    with open(ranks_path, "rb") as lines:
+def _fast_encoder(vocabulary: str) -> tiktoken.Encoding:
+    with open(f"{vocabulary}.tiktoken", "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={"<|endoftext|>": len(ranks)})
 
 
+@cache
+def _full_encoder(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+def encode(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text in a byte-level BPE vocabulary; <|endoftext|> is the id after the last.
+
+    The vocabulary is in two files: NAME.tiktoken holds ranks for the faster library, which refuses
+    about a million white-space characters in a row, and NAME.json the same for the other.
+    """
+    try:
+        return _fast_encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _full_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def cut_points(tokens: int) -> list[int]:
     """Where to cut a document of so many tokens: after each full sequence, and once more after
     half a sequence if more than that is left. Pieces above half a sequence find few partners;
@@ -52,18 +69,17 @@ def cut_points(tokens: int) -> list[int]:
     return sorted({*range(0, last + 1, SEQUENCE_TOKENS), *([half] if half < tokens else []), tokens})
 
 
-def token_pieces(documents: DataFrame, ranks_path: str) -> DataFrame:
+def token_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
     """(doc_id, start, length, ids, doc_tokens): each document's tokens and an end mark, cut into
     pieces that fit a sequence. ids are little-endian 32-bit integers; a null text has
-    the end mark only. The file at ranks_path must be on every executor."""
+    the end mark only. The files of the vocabulary must be on every executor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks_path).encode
         schema = pa.schema({"doc_id": batch_type, "start": pa.int64(), "length": pa.int64(), "ids": pa.binary(), "doc_tokens": pa.int64()})
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                ids = np.array([*encode(text or "", allowed_special="all"), END_OF_DOCUMENT], "<u4")
+                ids = np.array([*encode(text or "", vocabulary), END_OF_DOCUMENT], "<u4")
                 cuts = cut_points(len(ids))
                 rows += [(doc_id, a, b - a, ids[a:b].tobytes(), len(ids)) for a, b in zip(cuts, cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
@@ -165,7 +181,8 @@ def pack(pieces: DataFrame, key: list[str]) -> DataFrame:
     kept; those named like the new ones are replaced. Offsets have no gaps.
     """
     room = SEQUENCE_TOKENS // STEP
-    pieces = saved(pieces.drop("sequence_id", "offset").withColumn("_size", F.ceil(F.col("length") / STEP).cast("int")), "pieces")
+    size = F.ceil(F.col("length") / STEP).cast("int")
+    pieces = saved(pieces.drop("sequence_id", "offset").withColumns({"_size": size, "_piece": F.monotonically_increasing_id()}), "pieces")
     histogram = {row["_size"]: row["count"] for row in pieces.groupBy("_size").count().collect()}
     places, taken, sequence = [], dict.fromkeys(histogram, 0), 0
     for times, pattern in plan_sequences(histogram, room):
@@ -183,21 +200,26 @@ def pack(pieces: DataFrame, key: list[str]) -> DataFrame:
             found = pa.array(sequences[at] + (rank - firsts[at]) // copies[at])
             yield batch.set_column(batch.schema.get_field_index("_rank"), "_rank", found)
 
-    ranked = ranked_within(pieces, "_size", key).drop("_total")
-    ranked = ranked.select(*pieces.columns, F.col("_rank").cast("long"), "_key")
-    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "_key", *key).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranked.mapInArrow(place, ranked.schema).withColumnRenamed("_rank", "sequence_id")
-        .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0))).drop("_size", "_key")
-    )
+    # Places are found without the tokens, which then move once.
+    ranked = ranked_within(pieces.select("_piece", "_size", F.col("length").alias("_length"), *key), "_size", key)
+    ranked = ranked.select("_piece", "_size", "_length", F.col("_rank").cast("long"), "_key")
+    placed = ranked.mapInArrow(place, ranked.schema).withColumnRenamed("_rank", "sequence_id")
+    earlier = Window.partitionBy("sequence_id").orderBy(F.desc("_length"), "_key", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    places = placed.select("_piece", "sequence_id", F.coalesce(F.sum("_length").over(earlier), F.lit(0)).alias("offset"))
+    return pieces.join(places, "_piece").drop("_piece", "_size")
 
 
-def default_ranks_path() -> str:
+def default_vocabulary() -> str:
     """The byte-level vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
-def packed_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
-    """Every piece of every document with its place, and a CRC-32 of its ids in place of them."""
-    pieces = token_pieces(documents, ranks_path)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "start"])
+def packed_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """Every piece of every document with its ids and its place: doc_id, start, length, ids,
+    doc_tokens, sequence_id and offset.
+
+    ids are little-endian 32-bit integers. Laying the ids of a sequence one after another by
+    offset, and padding them to 2048, gives the training sequence. Repeated rows are packed as
+    often as they occur; rows without a doc_id are packed, too. No documents give no pieces.
+    """
+    return pack(token_pieces(documents, vocabulary), ["doc_id", "start"])

@@ -58,7 +58,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.packed_documents(read_table(spark, folder, "documents"), packing.default_ranks_path())
+    packed = packing.packed_documents(read_table(spark, folder, "documents"), packing.default_vocabulary())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
