@@ -62,6 +62,10 @@ READ_ONLY = {
     jobs.audit_step_summary: "audit_step_summary",
     jobs.failed_attempts_report: "failed_attempts_report",
     jobs.audit_daily_outcomes: "audit_daily_outcomes",
+    jobs.refresh_history: "refresh_history",
+    jobs.trip_zones_as_of: "trip_zones_as_of",
+    jobs.trip_speed_outliers: "trip_speed_outliers",
+    jobs.fleet_in_use_hourly: "fleet_in_use_hourly",
 }
 
 # Jobs that write tables or run streams before returning their result.

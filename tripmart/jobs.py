@@ -2,7 +2,7 @@
 result DataFrame of one report or layer.
 
 The folder holds Parquet tables named taxi_trips, taxi_trips_legacy, taxi_zones,
-taxi_zones_next and pipeline_runs. Jobs that write (layer loads, refreshes, streams) store
+taxi_zones_next, taxi_zone_history and pipeline_runs. Jobs that write (layer loads, refreshes, streams) store
 their tables in the folder given as store: a second load there replaces the first, and a
 stream continues where it stopped. Without one they start afresh in a new folder under the
 cluster's shared checkpoint folder (spark.checkpoint.dir).
@@ -19,15 +19,17 @@ from tripmart.operators import analytics as an
 from tripmart.operators import approx as ap
 from tripmart.operators import audit as ad
 from tripmart.operators import fare_model as fm
+from tripmart.operators import forecast as fc
 from tripmart.operators import gold as gd
 from tripmart.operators import quality as qa
 from tripmart.operators import reports as rp
 from tripmart.operators import silver as sv
+from tripmart.operators import traffic as tf
 from tripmart.operators import zones as zd
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import layers
 from tripmart.plans.layers import Lakehouse
-from tripmart.plans.storage import new_run_folder
+from tripmart.plans.storage import new_run_folder, written
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
 from tripmart.schemas import MONEY_COLUMNS
 from tripmart.sources import drift
@@ -191,6 +193,20 @@ def trip_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
     return sv.relabel_zones(silver, current, fits_broadcast(current)).select(*_ZONE_LOOKUP_COLUMNS)
 
 
+def trip_zones_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every cleaned trip of both trip files with the zone names in force on its pickup date."""
+    tables = SourceTables(spark, source_dir)
+    periods = zd.zone_periods(tables.zone_history())
+    trips = tables.silver((LEGACY_TRIPS, TRIPS))
+    return zd.label_zones_as_of(trips, periods, fits_broadcast(periods)).select("trip_id", "pickup_date", *_ZONE_LOOKUP_COLUMNS[1:])
+
+
+def trip_speed_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned trips whose average speed is implausible for their pickup zone and hour."""
+    tables, silver = _silver(spark, source_dir)
+    return tf.speed_outliers(written(tf.trip_speeds(silver), "speeds"), tables.lookup_small)
+
+
 # ---- gold ------------------------------------------------------------------------------
 
 
@@ -352,6 +368,23 @@ def zone_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return an.zone_daily_revenue(_silver_rows(spark, source_dir)[1])
 
 
+def fleet_in_use_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per clock hour: cleaned trips under way, at peak and on average."""
+    return tf.fleet_in_use_hourly(_silver_rows(spark, source_dir)[1])
+
+
+def zone_demand_forecast(
+    spark: SparkSession,
+    source_dir: str,
+    learn_from: dt.date = dt.date(2026, 1, 1),
+    forecast_from: dt.date = dt.date(2026, 3, 1),
+    forecast_to: dt.date = dt.date(2026, 4, 1),
+) -> DataFrame:
+    """Expected pickups per zone and day of the forecast period, learnt from the months before."""
+    tables, silver = _silver_rows(spark, source_dir)
+    return fc.zone_demand_forecast(silver, tables.silver_zones(), learn_from, forecast_from, forecast_to, tables.lookup_small)
+
+
 # ---- approximate statistics ------------------------------------------------------------
 
 
@@ -398,6 +431,10 @@ def audit_daily_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return ad.audit_daily_outcomes(SourceTables(spark, source_dir).audit())
 
 
+def refresh_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The audit log's attempts as whole refreshes: outcome, failed layer and next publication."""
+    return ad.refresh_history(SourceTables(spark, source_dir).audit())
+
 
 # ---- layer loads and refreshes ---------------------------------------------------------
 

@@ -21,6 +21,7 @@ TRIPS = "taxi_trips"
 LEGACY_TRIPS = "taxi_trips_legacy"
 ZONES = "taxi_zones"
 ZONES_NEXT = "taxi_zones_next"
+ZONE_HISTORY = "taxi_zone_history"
 AUDIT = "pipeline_runs"
 
 
@@ -66,6 +67,10 @@ class SourceTables:
     def silver_zones(self, name: str = ZONES) -> DataFrame:
         return sv.silver_zones(self.zones(name))
 
+    def zone_history(self) -> DataFrame:
+        """Dated zone changes with conformed attributes."""
+        return zn.conform_zone_history(self.spark.read.parquet(self.path(ZONE_HISTORY)))
+
     @functools.cached_property
     def lookup_small(self) -> bool:
         """Whether the zone lookup was measured small enough to broadcast."""

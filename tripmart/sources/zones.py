@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +39,18 @@ def conform_zones(raw: DataFrame) -> DataFrame:
     missing = [c for c in ZONE_SOURCE_RENAMES if c not in present]
     if missing:
         raise ValueError(f"zone lookup lacks columns: {missing}")
-    return raw.select(
+    return raw.select(*_zone_columns())
+
+
+def conform_zone_history(raw: DataFrame) -> DataFrame:
+    """Dated zone changes: the conformed zone columns with valid_from and change_id."""
+    return raw.select(*_zone_columns(), F.col("valid_from").cast("date"), F.col("change_id").cast("bigint"))
+
+
+def _zone_columns() -> list[Column]:
+    return [
         F.col("LocationID").cast("int").alias("location_id"),
         zone_text(F.col("Borough").cast("string")).alias("borough"),
         zone_text(F.col("Zone").cast("string")).alias("zone"),
         zone_text(F.col("service_zone").cast("string")).alias("service_zone"),
-    )
+    ]
