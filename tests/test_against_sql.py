@@ -74,6 +74,7 @@ WRITING = {
     jobs.bronze_zones_load: "bronze_zones",
     jobs.silver_transform: "silver_trips",
     jobs.gold_mart: "daily_trip_summary",
+    jobs.lasting_gold_store: "gold_reconciliation",
     jobs.medallion_refresh: "refresh_audit_rows",
     jobs.medallion_rerun: "rerun_row_counts",
     jobs.stream_bronze_ingest: "bronze_trips_current",

@@ -34,7 +34,7 @@ def test_refresh_builds_all_layers_and_audits(spark, tmp_path, fixture_files):
     assert lake.quality_issues().count() == 5
     assert lake.silver_trips().columns[4] == "pickup_date"
     assert _statuses(lake) == [("bronze_load", "success"), ("silver_transform", "success"), ("gold_mart", "success")]
-    assert spark.table("gold_daily_trip_summary").count() == 4
+    assert spark.table("vw_daily_trip_summary").count() == 4
 
 
 def test_rerun_replaces_and_restarts_ids(spark, tmp_path, fixture_files):

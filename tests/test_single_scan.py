@@ -8,10 +8,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.edge_fixture import write_fixture
 from tripmart import jobs
-from tripmart.operators import analytics, approx, gold, quality
+from tripmart.operators import analytics, approx, gold, quality, silver
 from tripmart.plans import layers
+from tripmart.plans.gold_views import open_gold
 from tripmart.plans.layers import Lakehouse
 
 
@@ -48,8 +50,44 @@ def test_silver_files_follow_dates_not_tasks(lake):
 
 def test_another_session_finds_gold_by_name(spark, lake):
     other = spark.newSession()
-    layers.publish_gold(Lakehouse(other, lake.root))
-    assert other.table("gold_daily_trip_summary").agg(F.sum("total_trips")).first()[0] == 13
+    assert open_gold(other, lake.root) == ["vw_daily_trip_summary", "vw_trip_enriched", "vw_zone_performance"]
+    assert other.table("vw_daily_trip_summary").agg(F.sum("total_trips")).first()[0] == 13
+
+
+def test_gold_views_equal_the_reports(spark, lake):
+    zones = lake.silver_zones()
+    expected = {
+        "vw_trip_enriched": silver.relabel_zones(lake.silver_trips(), zones, True),
+        "vw_daily_trip_summary": gold.daily_trip_summary(lake.silver_trips()),
+        "vw_zone_performance": gold.zone_performance(lake.silver_trips()),
+    }
+    open_gold(spark, lake.root)
+    for name, report in expected.items():
+        view = spark.table(name)
+        assert [(f.name, f.dataType) for f in view.schema] == [(f.name, f.dataType) for f in report.schema]
+        assert_same_rows(view.collect(), report.collect(), name)
+
+
+def test_refreshes_replace_their_tables_and_keep_the_audit(spark, sf0001, tmp_path):
+    first, again = (sorted(map(tuple, jobs.lasting_gold_store(spark, sf0001, f"{tmp_path}/gold").collect())) for _ in range(2))
+    assert first == again and len({row[2:] for row in first}) == 1
+    lake = Lakehouse(spark, f"{tmp_path}/gold")
+    assert lake.store.replaced_locations().count() == 6  # left by the first run, which another object wrote
+    trips, zones = (f"{sf0001}/{name}.parquet" for name in ("taxi_trips", "taxi_zones"))
+    for _ in range(2):
+        layers.refresh(lake, [trips], zones)
+    versions = {name: len(os.listdir(f"{tmp_path}/gold/tables/{name}")) for name in os.listdir(f"{tmp_path}/gold/tables")}
+    assert set(versions.values()) == {3}  # those of the two earlier runs, and one for both refreshes
+    before = spark.read.parquet(f"{sf0001}/pipeline_runs.parquet").count()
+    assert lake.audit.read().count() == before + 4 * 3
+
+
+def test_no_layer_starts_with_a_broken_audit_log(spark, sf0001, tmp_path):
+    lake = Lakehouse(spark, str(tmp_path / "broken"))
+    lake.audit.append("bronze_load", "half done")
+    with pytest.raises(quality.ConstraintViolation, match="run_status_invalid"):
+        layers.refresh(lake, [f"{sf0001}/taxi_trips.parquet"], f"{sf0001}/taxi_zones.parquet")
+    assert lake.audit.read().count() == 1 and not lake.store.current_locations()
 
 
 def test_jobs_go_on_with_the_store_they_are_given(spark, sf0001, tmp_path):

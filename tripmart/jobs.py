@@ -27,7 +27,7 @@ from tripmart.operators import silver as sv
 from tripmart.operators import traffic as tf
 from tripmart.operators import zones as zd
 from tripmart.operators.joins import fits_broadcast
-from tripmart.plans import layers
+from tripmart.plans import gold_views, layers
 from tripmart.plans.layers import Lakehouse
 from tripmart.plans.storage import new_run_folder, written
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
@@ -477,7 +477,21 @@ def gold_mart(spark: SparkSession, source_dir: str, store: str | None = None) ->
     tables = SourceTables(spark, source_dir)
     lake = _lakehouse(spark, "gold", store)
     layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
-    return spark.table("gold_daily_trip_summary")
+    return spark.table(gold_views.DAILY_SUMMARY)
+
+
+def lasting_gold_store(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Refresh all layers into a store, continuing the audit log from pipeline_runs, then read the
+    gold relations by name in a new session that knows only the store's location; returns what
+    each relation covers."""
+    tables = SourceTables(spark, source_dir)
+    lake = _lakehouse(spark, "lasting", store)
+    if lake.audit.read().isEmpty():
+        lake.audit.adopt(tables.audit())
+    layers.refresh(lake, [tables.path(TRIPS)], tables.path(ZONES))
+    later = spark.newSession()
+    gold_views.open_gold(later, lake.root)
+    return gold_views.reconcile_gold(later)
 
 
 def audited_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:

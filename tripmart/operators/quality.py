@@ -168,12 +168,27 @@ def check_constraints(raw_zones: DataFrame, audit: DataFrame) -> DataFrame:
     Six rows, one per rule, each a count (0 when clean). Zone ids are compared as the numbers
     they are stored as, so text ids 1 and 01 are a repeated id.
     """
+    return zone_violations(raw_zones).unionByName(audit_violations(audit))
+
+
+def _stack(df: DataFrame, rules: list[str]) -> DataFrame:
+    pairs = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in rules)
+    return df.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)")
+
+
+def zone_violations(raw_zones: DataFrame) -> DataFrame:
+    """Violations of the two rules of the zone lookup's ids."""
     zone_id = F.col("LocationID").try_cast("int")
     zone_keys = raw_zones.groupBy(zone_id.alias("k")).agg(F.count(F.lit(1)).alias("n"))
     zone_stats = zone_keys.agg(
         F.coalesce(F.sum(F.when(F.col("k").isNull(), F.col("n"))), F.lit(0)).alias("zone_id_null"),
         F.count_if(F.col("k").isNotNull() & (F.col("n") > 1)).alias("zone_id_repeated"),
     )
+    return _stack(zone_stats, ["zone_id_null", "zone_id_repeated"])
+
+
+def audit_violations(audit: DataFrame) -> DataFrame:
+    """Violations of the four rules of the audit log."""
     run_keys = audit.groupBy(F.col("run_id").alias("k")).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(
@@ -187,26 +202,28 @@ def check_constraints(raw_zones: DataFrame, audit: DataFrame) -> DataFrame:
         F.coalesce(F.sum("req_null"), F.lit(0)).alias("run_required_null"),
         F.coalesce(F.sum("bad_status"), F.lit(0)).alias("run_status_invalid"),
     )
-
-    def stack(df: DataFrame, rules: list[str]) -> DataFrame:
-        pairs = ", ".join(f"'{r}', CAST({r} AS BIGINT)" for r in rules)
-        return df.selectExpr(f"stack({len(rules)}, {pairs}) AS (rule, violations)")
-
-    return stack(zone_stats, ["zone_id_null", "zone_id_repeated"]).unionByName(
-        stack(run_stats, ["run_id_null", "run_id_repeated", "run_required_null", "run_status_invalid"])
-    )
+    return _stack(run_stats, ["run_id_null", "run_id_repeated", "run_required_null", "run_status_invalid"])
 
 
 class ConstraintViolation(RuntimeError):
     """A stored table would break one of its key or status rules."""
 
 
-def assert_constraints(raw_zones: DataFrame, audit: DataFrame) -> None:
-    """Fail when any rule of check_constraints has a violation."""
-    broken = check_constraints(raw_zones, audit).where("violations > 0").collect()
+def _refuse(violations: DataFrame, what: str) -> None:
+    broken = violations.where("violations > 0").collect()  # at most one row per rule
     if broken:
         shown = ", ".join(f"{r['rule']} ({r['violations']})" for r in broken)
-        raise ConstraintViolation(f"the zone lookup (LocationID) or the audit log breaks rules: {shown}")
+        raise ConstraintViolation(f"{what} breaks rules: {shown}")
+
+
+def assert_constraints(raw_zones: DataFrame, audit: DataFrame) -> None:
+    """Fail when any rule of check_constraints has a violation."""
+    _refuse(check_constraints(raw_zones, audit), "the zone lookup (LocationID) or the audit log")
+
+
+def assert_audit_rules(audit: DataFrame) -> None:
+    """Fail when the audit log breaks one of its rules."""
+    _refuse(audit_violations(audit), "the audit log")
 
 
 def trip_reversals(bronze: DataFrame) -> DataFrame:

@@ -35,7 +35,11 @@ def _ordered_ctes(needs: list[str], seen: list[str]) -> None:
 @cache
 def reference_sql(name: str) -> str:
     """The complete statement for a report, with its common table expressions in front."""
-    needs, body = _read(_HERE / f"{name}.sql")
+    return with_fragments(*_read(_HERE / f"{name}.sql"))
+
+
+def with_fragments(needs: list[str], body: str) -> str:
+    """A statement with the shared common table expressions that it needs in front."""
     ctes: list[str] = []
     _ordered_ctes(needs, ctes)
     if not ctes:

@@ -16,11 +16,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.operators import gold as gd
 from tripmart.operators import quality as qa
 from tripmart.operators import silver as sv
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans.audit_log import AuditLog
+from tripmart.plans.gold_views import publish_gold_views
 from tripmart.plans.store import TableStore
 from tripmart.schemas import BRONZE_TRIP_COLUMNS, BRONZE_TRIP_SCHEMA, SILVER_TRIP_COLUMNS, ZONE_SCHEMA
 from tripmart.sources import trips as tr
@@ -141,27 +141,10 @@ def transform_silver(lake: Lakehouse) -> None:
     lake.store.publish(locations)
 
 
-def gold_relations(lake: Lakehouse) -> dict[str, DataFrame]:
-    """The gold relations over current silver; nothing is computed until they are queried."""
-    silver = lake.silver_trips()
-    zones = lake.silver_zones()
-    enriched = sv.relabel_zones(silver, zones, lake.zones_fit_broadcast(zones))
-    return {
-        "gold_trip_enriched": enriched,
-        "gold_daily_trip_summary": gd.daily_trip_summary(silver),
-        "gold_zone_performance": gd.zone_performance(silver),
-    }
-
-
-def publish_gold(lake: Lakehouse) -> dict[str, DataFrame]:
-    """Gold layer: register the gold relations by name in the session.
-
-    Reading silver's current versions here is what can fail (for example missing tables).
-    """
-    relations = gold_relations(lake)
-    for name, df in relations.items():
-        df.createOrReplaceTempView(name)
-    return relations
+def publish_gold(lake: Lakehouse) -> None:
+    """Gold layer: the gold relations as lasting views over current silver. Nothing is computed
+    until they are queried."""
+    publish_gold_views(lake.store, SILVER_TRIPS, SILVER_ZONES)
 
 
 @dataclass
@@ -174,7 +157,12 @@ def refresh(
     lake: Lakehouse, trip_paths: Sequence[str], zone_path: str, raise_on_failure: bool = True
 ) -> RefreshOutcome:
     """Rebuild bronze, silver and gold in order, auditing each attempt and stopping at the
-    first failed layer."""
+    first failed layer.
+
+    No layer starts if the audit log itself breaks its rules. After a complete refresh, versions
+    that this lakehouse object wrote before and has now replaced are removed.
+    """
+    qa.assert_audit_rules(lake.audit.read())
     steps: list[str] = []
     plan = [
         (STEP_BRONZE, lambda: load_bronze(lake, trip_paths, zone_path)),
@@ -190,4 +178,5 @@ def refresh(
             if raise_on_failure:
                 raise
             return RefreshOutcome(steps, exc)
+    lake.store.remove_replaced()
     return RefreshOutcome(steps, None)

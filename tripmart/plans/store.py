@@ -4,7 +4,9 @@ Each write goes to a new version folder; nothing existing is overwritten. Publis
 one catalog file naming the new versions of one or more tables, so a layer's tables switch
 together, and a failed load leaves the previous versions current and readable. This gives
 the all-or-nothing refresh a transactional table format would, with plain Parquet.
-Old versions stay on storage; retention is left to the operator.
+
+Versions that a store object wrote and then replaced can be removed with `remove_replaced`.
+It never removes what other sessions wrote; `replaced_locations` lists all that is left over.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ class TableStore:
         self.catalog_path = f"{self.root}/_catalog"
         self._snapshot: dict[str, str] | None = None
         self._last_seq: int | None = None
+        self._written: set[str] = set()
 
     # -- catalog ------------------------------------------------------------------------
 
@@ -88,9 +91,28 @@ class TableStore:
         writer = out.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
+        self._written.add(location)
         writer.parquet(location)
         return location
 
+    def replaced_locations(self) -> DataFrame:
+        """(table_name, location) of every published version that is no longer current."""
+        latest = self._catalog().groupBy("table_name").agg(F.max_by("location", "seq").alias("location"))
+        return self._catalog().select("table_name", "location").join(latest, ["table_name", "location"], "left_anti")
+
+    def remove_replaced(self) -> list[str]:
+        """Remove the versions written through this object that are not current, and return them.
+
+        A DataFrame that still reads such a version fails afterwards.
+        """
+        gone = sorted(self._written - set(self.current_locations().values()))
+        context = self.spark.sparkContext
+        for location in gone:
+            path = context._jvm.org.apache.hadoop.fs.Path(location)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.remove(location)
+        return gone
+
     def read(self, name: str, schema: T.StructType | None = None, columns: list[str] | None = None) -> DataFrame:
         """Read the current version of a table, in the given column order."""
         location = self.current_locations().get(name)
