@@ -83,6 +83,7 @@ WRITING = {
     jobs.stream_zone_pickup_counts: "zone_pickup_counts",
     jobs.stream_hourly_trip_windows: "hourly_trip_windows",
     jobs.stream_late_row_report: "late_row_report",
+    jobs.stream_resend_filter: "trips_sent_once",
 }
 
 
@@ -117,7 +118,7 @@ def test_writing_jobs_sf001(spark, sf001, duck_sf001, job):
 @pytest.mark.parametrize(
     "job",
     [jobs.bronze_load, jobs.silver_transform, jobs.medallion_rerun, jobs.stream_bronze_ingest,
-     jobs.stream_late_row_report, jobs.stream_daily_summary],
+     jobs.stream_late_row_report, jobs.stream_daily_summary, jobs.stream_resend_filter],
     ids=lambda j: j.__name__,
 )
 def test_writing_jobs_odd(spark, odd, duck_odd, job):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -99,3 +100,37 @@ def test_blocked_prefix_scan_matches_a_single_window(spark, sf0001):
     w = Window.orderBy("trip_id").rowsBetween(Window.unboundedPreceding, -1)
     direct = bronze.select("trip_id", F.max("pickup_datetime").over(w).alias("h"))
     assert_same_rows(blocked.collect(), direct.collect(), "prefix max")
+
+
+def test_files_are_numbered_by_path_however_old_they_are(spark, sf0001, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "state")
+    trips = spark.read.parquet(os.path.join(sf0001, "taxi_trips.parquet"))
+    trips.repartition(70).write.parquet(inbox)
+    files = sorted(f for f in os.listdir(inbox) if f.endswith(".parquet"))
+    assert len(files) == 70
+    for age, name in enumerate(files):
+        os.utime(f"{inbox}/{name}", (1_700_000_000 - age, 1_700_000_000 - age))
+    want = tr.bronze_trips([tr.read_trip_source(spark, f"{inbox}/*.parquet")]).collect()
+    for _ in range(2):
+        sink = runs.ingest_bronze(spark, inbox, "*.parquet", root)
+        assert_same_rows(runs.read_ingested_bronze(sink).collect(), want, "bronze")
+    late = runs.read_late_rows(runs.track_late_rows(spark, inbox, "*.parquet", str(tmp_path / "late")))
+    batch = arrival.late_row_report(tr.bronze_trips([tr.read_trip_source(spark, f"{inbox}/*.parquet")]))
+    assert_same_rows(late.collect(), batch.collect(), "late rows")
+
+
+def test_resent_trips_are_stored_once_across_restarts(spark, tmp_path):
+    inbox, root = str(tmp_path / "inbox"), str(tmp_path / "state")
+    os.makedirs(inbox)
+    start = dt.datetime(2026, 1, 1)
+    # (pickup hour, amount): the clock is the latest hour so far; a copy more than 24 hours on is new
+    batches = [[(0, 5.0), (0, 5.0), (0, None), (20, 1.0)], [(0, 5.0), (0, None), (44, 2.0), (0, -0.0)], [(0, 5.0), (0, 0.0), (69, 3.0)], [(0, 5.0)]]
+    for i, rows in enumerate(batches):
+        folder = str(tmp_path / f"new-{i}")
+        frame = spark.createDataFrame([(start + dt.timedelta(hours=h), 7, a) for h, a in rows],
+                                      "tpep_pickup_datetime timestamp_ntz, PULocationID int, total_amount double")
+        frame.coalesce(1).write.parquet(folder)
+        os.link(f"{folder}/{next(f for f in os.listdir(folder) if f.endswith('.parquet'))}", f"{inbox}/{i}.parquet")
+        sink = runs.drop_resent_trips(spark, inbox, "*.parquet", root)
+    stored = sorted((r.trip_id, r.total_amount) for r in runs.read_trips_sent_once(sink).collect())
+    assert stored == [(1, 5.0), (3, None), (4, 1.0), (7, 2.0), (8, 0.0), (11, 3.0), (12, 5.0)]

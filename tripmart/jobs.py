@@ -575,6 +575,13 @@ def stream_late_row_report(spark: SparkSession, source_dir: str, store: str | No
     return streams.read_late_rows(sink)
 
 
+def stream_resend_filter(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Trip records as they stream in, without those that an identical one preceded within a day."""
+    folder, glob = _stream_source(spark, source_dir)
+    sink = streams.drop_resent_trips(spark, folder, glob, store or new_run_folder(spark, "stream-once"))
+    return streams.read_trips_sent_once(sink)
+
+
 def _stream_aggregate(
     spark: SparkSession, source_dir: str, store: str | None, build, purpose: str, columns: list[str]
 ) -> DataFrame:

@@ -13,11 +13,11 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripmart.schemas import BRONZE_TRIP_COLUMNS
+from tripmart.operators.joins import fits_broadcast, maybe_broadcast
 from tripmart.sources.trips import FILE_COL, LINEAGE_COLUMNS, ROW_COL, conform_trips, read_layouts
 
 _LOG_SCHEMA = T.StructType(
@@ -32,18 +32,23 @@ _LOG_SCHEMA = T.StructType(
 
 # Turns one numbered bronze batch into the rows to store, given the newest pickup of all
 # earlier batches (NULL column when there are none).
-BatchTransform = Callable[[DataFrame, "F.Column"], DataFrame]
+BatchTransform = Callable[[DataFrame, Column], DataFrame]
 
 
 class NumberedBatchSink:
     """foreachBatch target that numbers rows and stores a transform of each batch."""
 
-    def __init__(self, spark: SparkSession, root: str, transform: BatchTransform):
+    def __init__(
+        self, spark: SparkSession, root: str, transform: BatchTransform,
+        layout: Callable[[DataFrame], DataFrame] = conform_trips, pickup: str = "pickup_datetime",
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_batches"
         self.data_path = f"{self.root}/data"
         self.transform = transform
+        self.layout = layout  # of the rows that are numbered; pickup is their pickup time
+        self.pickup = pickup
         spark.createDataFrame([], _LOG_SCHEMA).write.mode("append").parquet(self.log_path)
 
     def log(self) -> DataFrame:
@@ -58,12 +63,12 @@ class NumberedBatchSink:
         ).first()
         if seen["done"]:
             return
-        batch = batch.persist()  # at most maxFilesPerTrigger files
+        batch = batch.persist()  # goes to disk where memory is short
         try:
             self._refuse_unknown_columns(batch)
-            bronze = number_batch(conform_trips(batch), seen["next_id"])
+            bronze = number_batch(self.layout(batch), seen["next_id"])
             carried = F.lit(seen["max_pickup"]).cast("timestamp_ntz")
-            stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.max("pickup_datetime").alias("mx")).first()
+            stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.max(self.pickup).alias("mx")).first()
             attempt = f"a{uuid.uuid4().hex}"
             location = f"{self.data_path}/batch_id={batch_id}/attempt={attempt}"
             self.transform(bronze, carried).write.mode("errorifexists").parquet(location)
@@ -80,9 +85,11 @@ class NumberedBatchSink:
             for layout in read_layouts(self.spark.read.parquet(*files)):
                 conform_trips(layout)
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """Rows of all committed batches; what an attempt left that never committed is skipped."""
-        committed = self.log().groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    def read(self, schema: T.StructType, newest_from: Column | None = None) -> DataFrame:
+        """Rows of all committed batches, or of those whose newest pickup is not before a time; what
+        an attempt left that never committed is skipped."""
+        log = self.log() if newest_from is None else self.log().where(F.col("max_pickup") >= newest_from)
+        committed = log.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
         if committed.isEmpty():
             return self.spark.createDataFrame([], schema)
         partitioned = T.StructType([*schema, *[f for f in _LOG_SCHEMA if f.name in ("batch_id", "attempt")]])
@@ -90,17 +97,14 @@ class NumberedBatchSink:
         return rows.join(committed, ["batch_id", "attempt"], "left_semi").select(*schema.names)
 
 
-def number_batch(conformed: DataFrame, first_id: int) -> DataFrame:
-    """Bronze rows of one batch numbered from first_id by (file path, row in file).
+def number_batch(rows: DataFrame, first_id: int) -> DataFrame:
+    """Rows of one batch numbered from first_id by (file path, row in file), trip_id first.
 
-    Only one row per file is ordered; the per-file offsets are broadcast, as a batch takes a
-    limited number of files.
+    Only one row per file is ordered; the offsets are broadcast unless a batch has very many files.
     """
-    per_file = conformed.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
+    per_file = rows.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    joined = conformed.join(F.broadcast(offsets), FILE_COL, "inner")
-    keep = [c for c in conformed.columns if c not in LINEAGE_COLUMNS]
-    return joined.select(
-        (F.lit(first_id) + F.col("_offset") + F.col(ROW_COL)).cast("bigint").alias("trip_id"), *keep
-    ).select(*BRONZE_TRIP_COLUMNS)
+    joined = rows.join(maybe_broadcast(offsets, fits_broadcast(per_file)), FILE_COL, "inner")
+    keep = [c for c in rows.columns if c not in LINEAGE_COLUMNS]
+    return joined.select((F.lit(first_id) + F.col("_offset") + F.col(ROW_COL)).cast("bigint").alias("trip_id"), *keep)

@@ -17,6 +17,7 @@ from tripmart.functions.aggregates import exact_sum
 from tripmart.operators import arrival
 from tripmart.operators import gold as gd
 from tripmart.operators import quality as qa
+from tripmart.operators import resends
 from tripmart.operators import silver as sv
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans.store import TableStore
@@ -75,8 +76,16 @@ def _numbered_stream(
     spark: SparkSession, folder: str, file_glob: str, root: str, transform, max_files: int | None,
     available_now: bool, processing_time: str | None,
 ) -> tuple[NumberedBatchSink, StreamingQuery]:
-    sink = NumberedBatchSink(spark, root, transform)
-    stream = read_trip_stream(spark, folder, file_glob, max_files)
+    return _run_numbered(NumberedBatchSink(spark, root, transform), folder, file_glob, max_files, available_now, processing_time)
+
+
+def _run_numbered(
+    sink: NumberedBatchSink, folder: str, file_glob: str, max_files: int | None, available_now: bool, processing_time: str | None
+) -> tuple[NumberedBatchSink, StreamingQuery]:
+    """Rows are numbered in storage order: files that are there at the start by path, then later
+    ones as they arrive. Spark hands out files by age, so the first batch takes all at once."""
+    root, first = sink.root, sink.log().isEmpty()
+    stream = read_trip_stream(sink.spark, folder, file_glob, max_files, whole_backlog=first)
     return sink, _run(stream, sink, root, "append", available_now, processing_time)
 
 
@@ -121,6 +130,30 @@ def read_late_rows(sink: NumberedBatchSink) -> DataFrame:
     )
 
 
+# ---- records sent again -----------------------------------------------------------------
+
+
+def drop_resent_trips(
+    spark: SparkSession, folder: str, file_glob: str, root: str, max_files: int | None = None,
+    available_now: bool = True, processing_time: str | None = None,
+) -> NumberedBatchSink:
+    """Append arriving trip records unless an identical one came within a day before.
+
+    What a batch must know about earlier ones is in the rows that they stored; batches from more
+    than a day back, on the clock of newest pickups, are not read again.
+    """
+
+    def transform(rows: DataFrame, carried: Column) -> DataFrame:
+        return resends.first_arrivals(rows, carried, sink.read(resends.ARRIVAL_SCHEMA, resends.remembered_from(carried)))
+
+    sink = NumberedBatchSink(spark, root, transform, lambda rows: rows, "tpep_pickup_datetime")
+    return _run_numbered(sink, folder, file_glob, max_files, available_now, processing_time)[0]
+
+
+def read_trips_sent_once(sink: NumberedBatchSink) -> DataFrame:
+    return sink.read(resends.ARRIVAL_SCHEMA).where("stored").select("trip_id", "trip.*")
+
+
 # ---- running aggregates -----------------------------------------------------------------
 
 

@@ -16,16 +16,18 @@ def read_trip_stream(
     folder: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
+    whole_backlog: bool = False,
 ) -> DataFrame:
     """Stream trip rows from files landing in folder, with each row's file and position.
 
     The schema is that of all files already present, whatever their layouts, as Structured
-    Streaming requires a fixed schema; files are picked up oldest first. folder may also be a
-    single file.
+    Streaming requires a fixed schema; files are picked up oldest first. With whole_backlog, one
+    batch takes all files that it finds. folder may also be a single file.
     """
     schema = read_trip_source(spark, folder, glob_filter=file_glob).drop(*LINEAGE_COLUMNS).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    if not whole_backlog:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
     # The stream reader takes a plain path for a folder; a pattern may also match a single file.
     path = folder.rstrip("/")
     raw = reader.parquet(f"{path[:-1]}[{path[-1]}]")
