@@ -182,7 +182,7 @@ def pack(pieces: DataFrame, key: list[str]) -> DataFrame:
     """
     room = SEQUENCE_TOKENS // STEP
     size = F.ceil(F.col("length") / STEP).cast("int")
-    pieces = saved(pieces.drop("sequence_id", "offset").withColumns({"_size": size, "_piece": F.monotonically_increasing_id()}), "pieces")
+    pieces = saved(pieces.drop("sequence_id", "offset").withColumns({"_size": size, "_piece": F.monotonically_increasing_id()}), "pieces", "zstd")
     histogram = {row["_size"]: row["count"] for row in pieces.groupBy("_size").count().collect()}
     places, taken, sequence = [], dict.fromkeys(histogram, 0), 0
     for times, pattern in plan_sequences(histogram, room):

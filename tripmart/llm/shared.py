@@ -21,14 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def saved(df: DataFrame, purpose: str) -> DataFrame:
+def saved(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """df written once to the cluster's shared folder and read back.
 
     Later steps start from the files, so neither a lost executor nor a second use computes
     df again.
     """
     path = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.shared import whole_keys
@@ -31,6 +31,8 @@ FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 # Text bytes to a group of documents or hashes; a task holds one group at a time.
 GROUP_BYTES = 8 << 20
 # Windows hashed at a time, and words whose numbers are remembered.
+# A prime below 2^31 and a factor that scatter document ids over groups.
+MIX_PRIME, MIX_FACTOR = 2_147_483_647, 1_103_515_245
 WINDOWS_AT_A_TIME = 1 << 20
 KNOWN_WORDS = 1 << 18
 
@@ -140,6 +142,17 @@ def _block_hashes(numbers: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndar
     return ((full >> np.uint64(32)) % np.uint64(groups)).astype(np.int32), full.astype(np.uint32) >> 1
 
 
+def _group_of(docs: np.ndarray, groups: int) -> np.ndarray:
+    """The group of documents that an id belongs to; ids in regular steps are spread, too."""
+    return ((docs % MIX_PRIME * MIX_FACTOR % MIX_PRIME >> 7) % groups).astype(np.int32)
+
+
+def _group_column(groups: int) -> Column:
+    """As `_group_of`, for the column doc_id. Rows without an id repeat nothing, and go by their text."""
+    mixed = F.shiftright(F.pmod("doc_id", F.lit(MIX_PRIME)) * MIX_FACTOR % MIX_PRIME, 7) % groups
+    return F.coalesce(mixed, F.pmod(F.xxhash64("text"), F.lit(groups))).cast("int")
+
+
 def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
     """Packed by group of documents: the slot and hash of the windows that matter."""
 
@@ -166,7 +179,7 @@ def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
         yield found(docs[matters], slots[matters], hashes[matters]) if matters.any() else _packed(none, True, none, none, none)
 
     def found(docs: np.ndarray, slots: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        return _packed((docs % groups).astype(np.int32), True, docs, hashes >> 1, slots.astype(np.uint32))
+        return _packed(_group_of(docs, groups), True, docs, hashes >> 1, slots.astype(np.uint32))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "slot"):
@@ -220,7 +233,7 @@ def _find_repeats(documents: DataFrame, anchors: DataFrame, groups: int) -> Data
         return [_packed(slots[~later], False, docs[~later], windows[~later], starts[~later]), found(docs[later], starts[later])]
 
     def found(docs: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
-        return _packed((docs % groups).astype(np.int32), True, docs, np.zeros(len(docs), np.uint8), starts)
+        return _packed(_group_of(docs, groups), True, docs, np.zeros(len(docs), np.uint8), starts)
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "slot"):
@@ -245,7 +258,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(size // GROUP_BYTES) + 8
     grouped = documents.select(
-        "doc_id", F.encode("text", "utf-8").alias("words"), F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(0)).cast("int").alias("slot")
+        "doc_id", F.encode("text", "utf-8").alias("words"), _group_column(groups).alias("slot")
     )
     repeats = _find_repeats(grouped, _find_anchors(grouped, groups), groups)
 

@@ -103,7 +103,8 @@ class Best:
 
 
 def _search(index: DataFrame, pivots: Pivots, queries: list, k: int) -> DataFrame:
-    """The best k of each partition for every query of a block."""
+    """The best k of each partition for every query of a block, written out, so that only one block
+    of queries is in memory at a time."""
     block = index.sparkSession.sparkContext.broadcast(
         (np.array([q["vec_id"] for q in queries], np.int64), _matrix([q["vector"] for q in queries], pivots.width))
     )
@@ -142,7 +143,9 @@ def _search(index: DataFrame, pivots: Pivots, queries: list, k: int) -> DataFram
         query, vec_id, score = best.found
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[query], vec_id, score)], names=["query_id", "vec_id", "score"])
 
-    return index.mapInArrow(visit, "query_id long, vec_id long, score long")
+    found = saved(index.mapInArrow(visit, "query_id long, vec_id long, score long"), "neighbours")
+    block.destroy()
+    return found
 
 
 def top_scores(embeddings: DataFrame, every: int = 50, k: int = 5) -> DataFrame:

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 # Payloads from this size on are written once; their copies refer to it.
 SHARED_PAYLOAD_BYTES = 1000
+# What one task reads back from archives.
+READ_BYTES = 32 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 READ = (
@@ -185,7 +187,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), READ_ARROW)], schema=READ_ARROW)
 
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder).select("path")
-    ranges = archives.mapInArrow(locate, "path string, offset long, length long")
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    tasks = 1 + (archives.agg(F.sum("length")).first()[0] or 0) // READ_BYTES
+    ranges = archives.select("path").mapInArrow(locate, "path string, offset long, length long")
     # Ranges are small; dealt out by position, the records of a large archive are read by many tasks.
-    return ranges.repartitionByRange("path", "offset").sortWithinPartitions("path", "offset").mapInArrow(fetch, READ)
+    return ranges.repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInArrow(fetch, READ)
