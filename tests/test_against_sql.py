@@ -66,6 +66,7 @@ READ_ONLY = {
     jobs.trip_zones_as_of: "trip_zones_as_of",
     jobs.trip_speed_outliers: "trip_speed_outliers",
     jobs.fleet_in_use_hourly: "fleet_in_use_hourly",
+    jobs.shared_ride_potential: "shared_ride_potential",
 }
 
 # Jobs that write tables or run streams before returning their result.

@@ -23,11 +23,13 @@ from tripmart.operators import forecast as fc
 from tripmart.operators import gold as gd
 from tripmart.operators import quality as qa
 from tripmart.operators import reports as rp
+from tripmart.operators import routes as rt
 from tripmart.operators import silver as sv
 from tripmart.operators import traffic as tf
 from tripmart.operators import zones as zd
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import gold_views, layers
+from tripmart.plans.history import TripHistory
 from tripmart.plans.layers import Lakehouse
 from tripmart.plans.storage import new_run_folder, written
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
@@ -373,6 +375,13 @@ def fleet_in_use_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     return tf.fleet_in_use_hourly(_silver_rows(spark, source_dir)[1])
 
 
+def shared_ride_potential(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per route: different cleaned trips, and how many pairs could have shared one car."""
+    tables = SourceTables(spark, source_dir)
+    cleaned = sv.cleaned_trips(tables.bronze(with_ids=False), tables.silver_zones(), tables.lookup_small)
+    return rt.shared_ride_potential(cleaned)
+
+
 def zone_demand_forecast(
     spark: SparkSession,
     source_dir: str,
@@ -398,6 +407,18 @@ def distinct_routes_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return ap.distinct_routes_daily(_silver_rows(spark, source_dir)[1])
 
 
+def distinct_routes_by_span(
+    spark: SparkSession, source_dir: str, store: str | None = None, spans: tuple[int, ...] = (7, 30, 90)
+) -> DataFrame:
+    """Trips and the approximate number of different routes in the days up to each date, from the
+    daily summaries of a stored history of both trip files."""
+    tables = SourceTables(spark, source_dir)
+    history = TripHistory(spark, store or new_run_folder(spark, "history"))
+    for name in (LEGACY_TRIPS, TRIPS):
+        history.deliver(name, tables.path(name), tables.zones())
+    return history.distinct_routes(spans)
+
+
 def fare_median_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate median rounded total amount per pickup zone id."""
     return ap.fare_median_by_zone(_silver_rows(spark, source_dir)[1])

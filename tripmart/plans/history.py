@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripmart.operators import silver as sv
 from tripmart.operators.joins import fits_broadcast
+from tripmart.operators.routes import distinct_routes_by_span, route_sketch
 from tripmart.plans.store import TableStore
 from tripmart.schemas import SILVER_TRIP_COLUMNS
 from tripmart.sources import trips as tr
@@ -29,10 +30,12 @@ AVERAGED = {
 
 
 def daily_sums(trips: DataFrame) -> DataFrame:
-    """Per pickup date what a summary needs, as exact sums and counts that can be added up."""
+    """Per pickup date what summaries need: exact sums and counts that can be added up, and a
+    sketch of the routes that can be merged."""
     parts = [F.struct(F.sum(c).alias("sum"), F.count(c).alias("count")).alias(c) for c in AVERAGED.values()]
     return trips.groupBy("pickup_date").agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("cbd_congestion_fee").alias("cbd_fee"), *parts
+        F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"), F.sum("cbd_congestion_fee").alias("cbd_fee"),
+        route_sketch().alias("routes"), *parts,
     )
 
 
@@ -105,3 +108,8 @@ class TripHistory:
     def daily_summary(self) -> DataFrame:
         """The history's daily trip summary, merged from the stored sums of each delivery."""
         return merge_daily_sums(self._all(SUMS))
+
+    def distinct_routes(self, spans: tuple[int, ...]) -> DataFrame:
+        """Trips and different routes in the spans of days that end on each date, from the stored
+        sketches."""
+        return distinct_routes_by_span(self._all(SUMS), spans)
