@@ -76,6 +76,7 @@ WRITING = {
     jobs.silver_transform: "silver_trips",
     jobs.gold_mart: "daily_trip_summary",
     jobs.lasting_gold_store: "gold_reconciliation",
+    jobs.apply_trip_corrections: "trip_corrections",
     jobs.medallion_refresh: "refresh_audit_rows",
     jobs.medallion_rerun: "rerun_row_counts",
     jobs.stream_bronze_ingest: "bronze_trips_current",
@@ -119,7 +120,8 @@ def test_writing_jobs_sf001(spark, sf001, duck_sf001, job):
 @pytest.mark.parametrize(
     "job",
     [jobs.bronze_load, jobs.silver_transform, jobs.medallion_rerun, jobs.stream_bronze_ingest,
-     jobs.stream_late_row_report, jobs.stream_daily_summary, jobs.stream_resend_filter],
+     jobs.stream_late_row_report, jobs.stream_daily_summary, jobs.stream_resend_filter,
+     jobs.apply_trip_corrections],
     ids=lambda j: j.__name__,
 )
 def test_writing_jobs_odd(spark, odd, duck_odd, job):

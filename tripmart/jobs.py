@@ -1,8 +1,8 @@
 """Runnable jobs: each takes a SparkSession and a folder of source tables and returns the
 result DataFrame of one report or layer.
 
-The folder holds Parquet tables named taxi_trips, taxi_trips_legacy, taxi_zones,
-taxi_zones_next, taxi_zone_history and pipeline_runs. Jobs that write (layer loads, refreshes, streams) store
+The folder holds Parquet tables named taxi_trips, taxi_trips_legacy, taxi_trip_corrections,
+taxi_zones, taxi_zones_next, taxi_zone_history and pipeline_runs. Jobs that write (layer loads, refreshes, streams) store
 their tables in the folder given as store: a second load there replaces the first, and a
 stream continues where it stopped. Without one they start afresh in a new folder under the
 cluster's shared checkpoint folder (spark.checkpoint.dir).
@@ -29,10 +29,11 @@ from tripmart.operators import traffic as tf
 from tripmart.operators import zones as zd
 from tripmart.operators.joins import fits_broadcast
 from tripmart.plans import gold_views, layers
+from tripmart.plans.corrections import CorrectedTrips
 from tripmart.plans.history import TripHistory
 from tripmart.plans.layers import Lakehouse
 from tripmart.plans.storage import new_run_folder, written
-from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, ZONES, ZONES_NEXT, SourceTables
+from tripmart.plans.tables import LEGACY_TRIPS, TRIP_CORRECTIONS, TRIPS, ZONES, ZONES_NEXT, SourceTables
 from tripmart.schemas import MONEY_COLUMNS
 from tripmart.sources import drift
 from tripmart.sources.trips import LINEAGE_COLUMNS
@@ -515,6 +516,17 @@ def lasting_gold_store(spark: SparkSession, source_dir: str, store: str | None =
     return gold_views.reconcile_gold(later)
 
 
+def apply_trip_corrections(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Store the trips, apply the correction file to them, and return how each day's trips and
+    revenue changed. With a store that has these corrections already, nothing changes."""
+    tables = SourceTables(spark, source_dir)
+    trips = CorrectedTrips(spark, store or new_run_folder(spark, "corrected"))
+    if not trips.is_loaded():
+        trips.load(tables.path(TRIPS))
+    trips.apply(tables.path(TRIP_CORRECTIONS), tables.zones())
+    return trips.daily_changes()
+
+
 def audited_layer_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the bronze layer once against an audit log started from pipeline_runs; returns the
     whole audit log afterwards. A failed layer is recorded and its error re-raised."""

@@ -46,7 +46,7 @@ def quality_issues(bronze: DataFrame, bucket_size: int = DEFAULT_BUCKET_SIZE) ->
     return numbered.select("issue_id", "trip_id", "error_type")
 
 
-def _known_zone_flags(bronze: DataFrame, zones: DataFrame, lookup_small: bool | None) -> DataFrame:
+def with_known_zones(bronze: DataFrame, zones: DataFrame, lookup_small: bool | None) -> DataFrame:
     """Bronze with boolean columns telling whether each zone id is in the lookup."""
     if lookup_small is None:
         lookup_small = fits_broadcast(zones)
@@ -72,7 +72,7 @@ def cleaned_flag() -> Column:
 
 def lost_trips(bronze: DataFrame, zones: DataFrame, lookup_small: bool | None = None) -> DataFrame:
     """Bronze trips that are neither cleaned nor recorded as an issue, in one pass."""
-    flagged = _known_zone_flags(bronze, zones, lookup_small)
+    flagged = with_known_zones(bronze, zones, lookup_small)
     has_issue = F.coalesce(duration_issue(), F.lit(False)) | F.coalesce(distance_issue(), F.lit(False))
     return flagged.where(~cleaned_flag() & ~has_issue).select(
         "trip_id",
@@ -104,7 +104,7 @@ def trips_outside_period(
     """Per pickup date outside [period_start, period_end): raw rows and cleaned trips."""
     day = F.col("pickup_datetime").cast("date")
     outside = bronze.where((day < F.lit(period_start)) | (day >= F.lit(period_end)))
-    flagged = _known_zone_flags(outside, zones, lookup_small)
+    flagged = with_known_zones(outside, zones, lookup_small)
     return flagged.groupBy(day.alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("raw_rows"), F.count_if(cleaned_flag()).alias("cleaned_trips")
     )

@@ -19,6 +19,7 @@ from tripmart.sources import zones as zn
 
 TRIPS = "taxi_trips"
 LEGACY_TRIPS = "taxi_trips_legacy"
+TRIP_CORRECTIONS = "taxi_trip_corrections"
 ZONES = "taxi_zones"
 ZONES_NEXT = "taxi_zones_next"
 ZONE_HISTORY = "taxi_zone_history"
