@@ -117,7 +117,10 @@ def solve_patterns(sizes: np.ndarray, wanted: np.ndarray, room: int) -> tuple[np
     with columns priced by a knapsack."""
     most = room // sizes
     patterns, inverse, uses = np.diag(most).astype(float), np.diag(1 / most), wanted / most
+    enough = sizes @ wanted / room * (1 + GAP)  # sequences if there were hardly any padding
     for _ in range(ROUNDS):
+        if uses.sum() <= enough:
+            break
         worth, column = best_pattern(inverse.sum(0), sizes, room)
         if worth <= 1 + GAP:  # the optimum is no lower than the present total / worth
             break
