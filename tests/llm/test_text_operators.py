@@ -102,6 +102,30 @@ def test_repeated_passages_match_brute_force(spark, texts):
     assert sum(n for *_, n in want) > 200
 
 
+def test_passages_shared_between_many_small_tasks(spark):
+    """Invented passages meet in tasks that hold several groups; rows that share a doc_id are cut each by its own text."""
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(3000)]
+    passages = [rng.choices(words, k=40) for _ in range(12)]
+    rows = []
+    for i in range(400):
+        text: list[str] = []
+        while len(text) < 60:
+            start = rng.randrange(40)
+            text += rng.choice(passages)[start : start + rng.randint(5, 40)] + rng.choices(words, k=rng.randint(1, 25))
+        rows.append((i * 2 // 3, text))
+    first: dict[tuple[str, ...], int] = {}
+    for doc, text in rows:
+        for i in range(len(text) - 12):
+            first.setdefault(tuple(text[i : i + 13]), doc)
+    want = []
+    for doc, text in rows:
+        gone = {i + k for i in range(len(text) - 12) if first[tuple(text[i : i + 13])] < doc for k in range(13)}
+        want.append((doc, " ".join(w for i, w in enumerate(text) if i not in gone), len(text), len(gone)))
+    documents = spark.createDataFrame([(doc, " ".join(text)) for doc, text in rows], "doc_id long, text string").repartition(7)
+    assert sorted(map(tuple, substring_dedup.drop_repeated_passages(documents).collect())) == sorted(want)
+
+
 @pytest.mark.parametrize("batches", [1, 4, 7])
 def test_repeated_lines_match_brute_force(spark, texts, batches):
     def key(line: str) -> str:

@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -123,11 +124,15 @@ def _repeated(windows: np.ndarray, docs: np.ndarray) -> np.ndarray:
     return later
 
 
-def _texts(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
-    """Ids and texts of the documents that have an id, by ascending id."""
-    texts = table["words"].to_pylist()
-    for doc, i in sorted((doc, i) for i, doc in enumerate(table["doc_id"].to_pylist()) if doc is not None):
-        yield doc, texts[i] or b""
+def _texts(table: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+    """Ids and texts of the documents that have an id, by ascending id, and where the positions of
+    a text's words begin: texts that share an id lie end to end."""
+    before, offset = None, 0
+    texts = zip(table["doc_id"].to_pylist(), table["words"].to_pylist())
+    for doc, text in sorted((doc, text or b"") for doc, text in texts if doc is not None):
+        offset = offset if doc == before else 0
+        yield doc, offset, text
+        before, offset = doc, offset + len(text)
 
 
 def _numbers(text: bytes, known: WordNumbers) -> np.ndarray:
@@ -160,7 +165,7 @@ def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
         known = WordNumbers()
         for batch in batches:
             held, count = [], 0
-            for doc, text in _texts(batch):
+            for doc, _, text in _texts(batch):
                 if len(numbers := _numbers(text, known)):
                     slot, short = _block_hashes(numbers, groups)
                     blocks = (np.arange(len(slot)) % BLOCK == 0).astype(np.uint32)
@@ -188,8 +193,10 @@ def _find_anchors(documents: DataFrame, groups: int) -> DataFrame:
             asked = table.filter(pa.array(~decided))
             if asked.num_rows:
                 docs, hashes, _ = _unpacked(asked, np.uint32)
-                _, matters = _anchored(hashes, docs)
-                yield found(docs[matters], np.full(matters.sum(), asked["slot"][0].as_py()), hashes[matters])
+                # A table may hold several slots.
+                slots = np.repeat(asked["slot"].to_numpy(), [len(h) // hashes.itemsize for h in asked["hashes"].to_pylist()])
+                _, matters = _anchored(slots.astype(np.int64) << 32 | hashes, docs)
+                yield found(docs[matters], slots[matters], hashes[matters])
 
     probes = documents.select("doc_id", "words").mapInArrow(probe, PACKED)
     return probes.repartition("slot").sortWithinPartitions("slot").mapInArrow(match, PACKED)
@@ -205,7 +212,7 @@ def _find_repeats(documents: DataFrame, anchors: DataFrame, groups: int) -> Data
         docs, marks = docs[order], (slots.astype(np.uint64) << np.uint64(32) | hashes)[order]
         ids, starts, windows = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)], [np.zeros(0, wide)]
         known = WordNumbers()
-        for doc, text in _texts(texts) if len(docs) else ():
+        for doc, offset, text in _texts(texts) if len(docs) else ():
             own = marks[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, "right")]
             if len(own):
                 numbers = _numbers(text, known)
@@ -216,7 +223,7 @@ def _find_repeats(documents: DataFrame, anchors: DataFrame, groups: int) -> Data
                 full = np.empty(len(at), wide)
                 full["a"], full["b"] = (rolled(numbers, WINDOW, f)[at] for f in FACTORS)
                 ids.append(np.full(len(at), doc))
-                starts.append(at.astype(np.uint32))
+                starts.append((at + offset).astype(np.uint32))
                 windows.append(full)
         return pa.Table.from_batches(sent(*map(np.concatenate, (ids, starts, windows))))
 
@@ -252,7 +259,7 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
     13 words which a document with a smaller doc_id has too; what is kept is joined by spaces.
 
     Words are split at ASCII white space and compared as they are. A null text has no words.
-    Rows that share a doc_id do not count against each other, and lose the same repeats; rows
+    Rows that share a doc_id do not count against each other; rows
     without one stay whole and count against nobody. Other columns are ignored.
     """
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -267,17 +274,18 @@ def drop_repeated_passages(documents: DataFrame) -> DataFrame:
         order = np.argsort(docs, kind="stable")
         docs, starts = docs[order], starts[order]
         rows = []
-        for doc, text in zip(texts["doc_id"].to_pylist(), texts["words"].to_pylist()):
+        for text in texts.filter(pc.is_null(texts["doc_id"]))["words"].to_pylist():
             words = (text or b"").split()
-            kept = words
-            if doc is not None:
-                own = starts[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, "right")].astype(np.int64)
-                own = own[own + WINDOW <= len(words)]
-                if len(own):
-                    cover = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(cover, own, 1)
-                    np.add.at(cover, own + WINDOW, -1)
-                    kept = [w for w, covered in zip(words, np.cumsum(cover).tolist()) if not covered]
+            rows.append((None, b" ".join(words), len(words), 0))
+        for doc, offset, text in _texts(texts):
+            words = kept = text.split()
+            own = starts[np.searchsorted(docs, doc) : np.searchsorted(docs, doc, "right")].astype(np.int64) - offset
+            own = own[(own >= 0) & (own + WINDOW <= len(words))]
+            if len(own):
+                cover = np.zeros(len(words) + 1, np.int64)
+                np.add.at(cover, own, 1)
+                np.add.at(cover, own + WINDOW, -1)
+                kept = [w for w, covered in zip(words, np.cumsum(cover).tolist()) if not covered]
             rows.append((doc, b" ".join(kept), len(words), len(words) - len(kept)))
         columns = zip(*rows) if rows else ((), (), (), ())
         kinds = {"doc_id": pa.int64(), "text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}
