@@ -15,7 +15,7 @@ from tripmart.operators import quality as qa
 from tripmart.operators import silver as sv
 from tripmart.sources import trips as tr
 from tripmart.sources import zones as zn
-from tripmart.streaming import runs
+from tripmart.streaming import numbered, runs
 
 
 @pytest.fixture(scope="module")
@@ -134,3 +134,19 @@ def test_resent_trips_are_stored_once_across_restarts(spark, tmp_path):
         sink = runs.drop_resent_trips(spark, inbox, "*.parquet", root)
     stored = sorted((r.trip_id, r.total_amount) for r in runs.read_trips_sent_once(sink).collect())
     assert stored == [(1, 5.0), (3, None), (4, 1.0), (7, 2.0), (8, 0.0), (11, 3.0), (12, 5.0)]
+
+
+@pytest.mark.parametrize("start", [runs.ingest_bronze])
+def test_batches_are_read_from_files_not_from_a_cache(spark, split_trips, tmp_path, monkeypatch, start):
+    plans, inbox = [], str(tmp_path / "inbox")
+    os.makedirs(inbox)
+    _land(split_trips, inbox, 4)
+    number = numbered.number_batch
+
+    def noted(rows, *args):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return number(rows, *args)
+
+    monkeypatch.setattr(numbered, "number_batch", noted)
+    start(spark, inbox, "*.parquet", str(tmp_path / "state"))
+    assert plans and not any("InMemoryTableScan" in plan for plan in plans)

@@ -63,24 +63,26 @@ class NumberedBatchSink:
         ).first()
         if seen["done"]:
             return
-        batch = batch.persist()  # goes to disk where memory is short
+        rows = self.layout(batch)
+        # Only this small table is kept: each later step reads the columns it needs from the files.
+        per_file = rows.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_rows"), F.max(self.pickup).alias("_newest")).persist()
         try:
-            self._refuse_unknown_columns(batch)
-            bronze = number_batch(self.layout(batch), seen["next_id"])
+            self._refuse_unknown_columns(per_file)
+            bronze = number_batch(rows, seen["next_id"], per_file)
             carried = F.lit(seen["max_pickup"]).cast("timestamp_ntz")
-            stats = bronze.agg(F.count(F.lit(1)).alias("rows"), F.max(self.pickup).alias("mx")).first()
+            stats = per_file.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"), F.max("_newest").alias("mx")).first()
             attempt = f"a{uuid.uuid4().hex}"
             location = f"{self.data_path}/batch_id={batch_id}/attempt={attempt}"
             self.transform(bronze, carried).write.mode("errorifexists").parquet(location)
             entry = [(batch_id, seen["next_id"], stats["rows"], stats["mx"], attempt)]
             self.spark.createDataFrame(entry, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         finally:
-            batch.unpersist()
+            per_file.unpersist()
 
-    def _refuse_unknown_columns(self, batch: DataFrame) -> None:
+    def _refuse_unknown_columns(self, per_file: DataFrame) -> None:
         """A stream reads new files by the schema it began with, which would pass over columns
         that only they have; their own layouts are checked before anything is written."""
-        files = [unquote(row[0]) for row in batch.select(FILE_COL).distinct().collect()]
+        files = [unquote(row[0]) for row in per_file.select(FILE_COL).collect()]
         if files:
             for layout in read_layouts(self.spark.read.parquet(*files)):
                 conform_trips(layout)
@@ -97,12 +99,12 @@ class NumberedBatchSink:
         return rows.join(committed, ["batch_id", "attempt"], "left_semi").select(*schema.names)
 
 
-def number_batch(rows: DataFrame, first_id: int) -> DataFrame:
+def number_batch(rows: DataFrame, first_id: int, per_file: DataFrame) -> DataFrame:
     """Rows of one batch numbered from first_id by (file path, row in file), trip_id first.
 
-    Only one row per file is ordered; the offsets are broadcast unless a batch has very many files.
+    per_file has each file's number of rows as `_rows`. Only one row per file is ordered; the
+    offsets are broadcast unless a batch has very many files.
     """
-    per_file = rows.groupBy(FILE_COL).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy(FILE_COL).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.select(FILE_COL, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     joined = rows.join(maybe_broadcast(offsets, fits_broadcast(per_file)), FILE_COL, "inner")
