@@ -136,7 +136,7 @@ def test_resent_trips_are_stored_once_across_restarts(spark, tmp_path):
     assert stored == [(1, 5.0), (3, None), (4, 1.0), (7, 2.0), (8, 0.0), (11, 3.0), (12, 5.0)]
 
 
-@pytest.mark.parametrize("start", [runs.ingest_bronze, runs.track_late_rows, runs.capture_quality_issues])
+@pytest.mark.parametrize("start", [runs.ingest_bronze, runs.track_late_rows, runs.capture_quality_issues, runs.drop_resent_trips])
 def test_batches_are_read_from_files_not_from_a_cache(spark, split_trips, tmp_path, monkeypatch, start):
     plans, inbox = [], str(tmp_path / "inbox")
     os.makedirs(inbox)
