@@ -14,7 +14,10 @@ from tripmart import jobs
 from tripmart.operators import analytics, approx, gold, quality, silver
 from tripmart.plans import layers
 from tripmart.plans.gold_views import open_gold
+from tripmart.plans.history import TripHistory
 from tripmart.plans.layers import Lakehouse
+from tripmart.plans.store import TableStore
+from tripmart.sources.zones import conform_zones, read_zone_lookup
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +45,26 @@ def test_issues_are_numbered_from_one_scan(lake):
     assert final.count("FileScan") == 1
 
 
+@pytest.mark.parametrize("load", ["refresh"])
+def test_zone_names_are_attached_after_trips_are_dealt_out(spark, lake, tmp_path, monkeypatch, load):
+    plans, write = [], TableStore.write_version
+
+    def noted(store, name, df, *args, **kwargs):
+        if "pickup_zone" in df.columns:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(store, name, df, *args, **kwargs)
+
+    monkeypatch.setattr(TableStore, "write_version", noted)
+    if load == "refresh":
+        layers.transform_silver(lake)
+    else:
+        trips, zones = write_fixture(spark, str(tmp_path / "in"))
+        TripHistory(spark, str(tmp_path / "history")).deliver("first", trips, conform_zones(read_zone_lookup(spark, zones)))
+    assert len(plans) == 1
+    dealt_out = plans[0].split("RebalancePartitions")
+    assert len(dealt_out) == 2 and "Join" in dealt_out[0] and "Join" not in dealt_out[1].split("Relation")[0]
+
+
 def test_silver_files_follow_dates_not_tasks(lake):
     location = lake.store.current_locations()[layers.SILVER_TRIPS]
     files = [f for _, _, names in os.walk(location) for f in names if f.endswith(".parquet")]

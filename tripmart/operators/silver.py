@@ -83,6 +83,16 @@ def silver_trips(bronze: DataFrame, zones: DataFrame, lookup_small: bool | None
     return silver_projection(cleaned_trips(bronze, zones, lookup_small))
 
 
+def silver_trips_by_date(bronze: DataFrame, zones: DataFrame, lookup_small: bool) -> DataFrame:
+    """The cleaned trip fact, dealt out by pickup date: small dates share a task, large ones are
+    split. Trips travel with their bronze columns, which take far less room than the zone names
+    and labels that are attached afterwards."""
+    if not lookup_small:  # joins that shuffle would deal the trips out anew
+        return silver_trips(bronze, zones, lookup_small).hint("rebalance", "pickup_date")
+    valid = bronze.where(valid_trip_condition()).withColumn("_date", fx.pickup_date(F.col("pickup_datetime")))
+    return silver_projection(attach_zones(valid.hint("rebalance", "_date"), zones, "inner", lookup_small))
+
+
 def relabel_zones(
     silver: DataFrame, current_zones: DataFrame, lookup_small: bool | None = None
 ) -> DataFrame:

@@ -127,13 +127,13 @@ def transform_silver(lake: Lakehouse) -> None:
     bronze = lake.bronze_trips()
     zones = sv.silver_zones(lake.bronze_zones())
     small = lake.zones_fit_broadcast(zones)
-    trips = sv.silver_trips(bronze, zones, small)
+    trips = sv.silver_trips_by_date(bronze, zones, small)
     issues = qa.quality_issues(bronze)
     locations = write_together(
         {
             SILVER_ZONES: lambda: _write_counted(lake.store, SILVER_ZONES, zones.coalesce(1)),
             SILVER_TRIPS: lambda: _write_counted(
-                lake.store, SILVER_TRIPS, trips.hint("rebalance", "pickup_date"), partition_by=["pickup_date"], sort_within=["pickup_date"]
+                lake.store, SILVER_TRIPS, trips, partition_by=["pickup_date"], sort_within=["pickup_date"]
             ),
             QUALITY_ISSUES: lambda: _write_counted(lake.store, QUALITY_ISSUES, issues),
         }
