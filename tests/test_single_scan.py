@@ -45,7 +45,7 @@ def test_issues_are_numbered_from_one_scan(lake):
     assert final.count("FileScan") == 1
 
 
-@pytest.mark.parametrize("load", ["refresh"])
+@pytest.mark.parametrize("load", ["refresh", "history"])
 def test_zone_names_are_attached_after_trips_are_dealt_out(spark, lake, tmp_path, monkeypatch, load):
     plans, write = [], TableStore.write_version
 

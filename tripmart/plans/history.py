@@ -82,8 +82,8 @@ class TripHistory:
             if files.exceptAll(known).isEmpty() and known.exceptAll(files).isEmpty():
                 return False
         rows = tr.bronze_rows([tr.read_trip_source(self.spark, path)])
-        trips = sv.silver_trips(rows, sv.silver_zones(zones), fits_broadcast(zones))
-        stored = self.store.write_version(f"{name}/{TRIPS}", trips.hint("rebalance", "pickup_date"), sort_within=["pickup_date"])
+        trips = sv.silver_trips_by_date(rows, sv.silver_zones(zones), fits_broadcast(zones))
+        stored = self.store.write_version(f"{name}/{TRIPS}", trips, sort_within=["pickup_date"])
         sums = daily_sums(self.spark.read.schema(trips.schema).parquet(stored))
         self.store.publish({
             f"{name}/{TRIPS}": stored,
