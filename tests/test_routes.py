@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 from tripmart import jobs
+from tripmart.operators import routes as rt
 from tripmart.operators.routes import SAME_TRIP, shared_ride_potential
 from tripmart.plans.tables import LEGACY_TRIPS, TRIPS, SourceTables
 
@@ -30,6 +31,20 @@ def test_pairs_of_close_pickups(spark):
     assert {r.pickup_location_id: (r.total_trips, r.shared_rides) for r in got.collect()} == want
 
 
+def test_tasks_grow_in_number_with_the_trips(spark, monkeypatch):
+    monkeypatch.setattr(rt, "TRIPS_A_TASK", 100, raising=False)
+    start = dt.datetime(2026, 1, 1)
+    # 700 trips an hour apart, each sent twice, and one five minutes after the first
+    times = [start + dt.timedelta(hours=i // 2) for i in range(1400)] + [start + dt.timedelta(minutes=5)]
+    rows = [(1, t, t + dt.timedelta(minutes=9), 2.0, 7, 8) for t in times]
+    kinds = ["int", "timestamp_ntz", "timestamp_ntz", "double", "int", "int"]
+    got = shared_ride_potential(spark.createDataFrame(rows, ", ".join(map(" ".join, zip(SAME_TRIP, kinds)))))
+    assert [(r.total_trips, r.shared_rides) for r in got.collect()] == [(701, 1)]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert dealt and all(", 15)" in line for line in dealt)
+
+
 def test_route_counts_are_within_five_percent(spark, sf001):
     got = jobs.distinct_routes_by_span(spark, sf001).collect()
     trips = SourceTables(spark, sf001).silver((LEGACY_TRIPS, TRIPS), with_ids=False)
