@@ -94,3 +94,18 @@ def test_fare_model_beats_the_median_on_held_out_month(silver):
     score = fm.evaluate(predictions, silver).first()
     assert score["model_mae"] < score["baseline_mae"]
     assert score["model_mae_ordinary"] <= 0.5 * score["baseline_mae_ordinary"]
+
+
+def test_training_trips_are_kept_in_tasks_of_bounded_size(silver, monkeypatch):
+    monkeypatch.setattr(fm, "TRIPS_A_TASK", 1000, raising=False)
+    kept, fit = [], fm.LinearRegression.fit
+
+    def noted(regression, rows):
+        kept.extend(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+        return fit(regression, rows)
+
+    monkeypatch.setattr(fm.LinearRegression, "fit", noted)
+    train = fm.model_frame(silver.where("pickup_datetime < timestamp_ntz'2026-03-01'"))
+    fm.fit_fare_model(train)
+    assert sum(kept) == train.count() > 10_000
+    assert max(kept) < 1300

@@ -23,6 +23,9 @@ NUMERIC = ["distance", "duration", "distance_x_duration", "card_distance", "card
 # Distances that would take a higher speed are meter errors and count as far as this allows.
 FASTEST_MILES_A_MINUTE = 2.0
 
+# Training trips that one task keeps, about 150 bytes each.
+TRIPS_A_TASK = 1 << 18
+
 
 def _flattened(value: Column, scale: float) -> Column:
     """About the value itself well below the scale, and its logarithm far above: a meter left
@@ -65,7 +68,12 @@ def fare_pipeline(max_iter: int = 100, reg_param: float = 1e-4) -> Pipeline:
 
 
 def fit_fare_model(train: DataFrame) -> PipelineModel:
-    return fare_pipeline().fit(train)
+    """Fit the pipeline. The regression keeps its rows in memory and reads them in each iteration,
+    so they are dealt out to as many tasks as their number asks for."""
+    *encoding, regression = fare_pipeline().getStages()
+    encoder = Pipeline(stages=encoding).fit(train)
+    dealt = encoder.transform(train).repartition(1 + train.count() // TRIPS_A_TASK, "trip_id")
+    return PipelineModel([*encoder.stages, regression.fit(dealt)])
 
 
 def predict_totals(model: PipelineModel, frame: DataFrame) -> DataFrame:
